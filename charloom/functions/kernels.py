@@ -120,3 +120,26 @@ def row_slices(char_offsets: np.ndarray, limit: int = SLICE_CHARS):
         end = min(end, n)
         yield start, end
         start = end
+
+
+_M64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _splitmix(x: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        z = x + np.uint64(0x9E3779B97F4A7C15)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+
+def key_uniform(seed: int, tag: int, *keys: np.ndarray) -> np.ndarray:
+    """Vectorised uniform doubles on [0, 1) from a seeded hash of integer keys.
+
+    Depends only on the keys, never on batch or partition layout."""
+    with np.errstate(over="ignore"):
+        h = _splitmix(np.full(np.broadcast(*keys).shape if keys else (), np.uint64(seed) * np.uint64(1000003)
+                              + np.uint64(tag), dtype=np.uint64))
+        for k in keys:
+            h = _splitmix(h ^ np.asarray(k).astype(np.int64).view(np.uint64))
+    return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)

@@ -49,7 +49,7 @@ def sample_splits(docs: DataFrame, key: str = "doc_id", rate: float = 0.01,
     composite = F.expr(
         f"cast({_hash_sql(seed, key)} as decimal(38,0)) * 18446744073709551616BD"
         f" + (cast({key} as decimal(38,0)) + 9223372036854775808BD)")
-    counts = {r[split_col]: r["n"] for r in docs.groupBy(split_col).count().collect()}
+    counts = {r[split_col]: r["count"] for r in docs.groupBy(split_col).count().collect()}
     ranks = {s: max(1, math.floor(rate * c)) - 1 for s, c in counts.items() if c > 0}
     if not ranks:
         return docs.where(F.lit(False))
