@@ -283,3 +283,23 @@ def unknown_chars(spark: SparkSession, folder: str, vocab_path: str = "vocab/run
 
 def round_fraction(n: int, fraction: float) -> int:
     return math.floor(n * fraction)
+
+
+def drop_short_documents(spark: SparkSession, folder: str, block: int = BLOCK_SIZE) -> DataFrame:
+    """doc_id, n_chars of the current documents long enough for one
+    next-character window of `block` ids; shorter ones are dropped."""
+    return filter_short(spark, folder, block, on_short="drop")
+
+
+def read_chunks(spark: SparkSession, folder: str, n: int = 200, length: int | None = None,
+                seed: int = DEFAULT_SEED) -> DataFrame:
+    """split, chunk_id, byte_start, raw: the bytes of n random chunk requests
+    per split, fetched from each split's joined corpus by a range join on
+    document byte offsets (the joined file is never built)."""
+    from charloom.operators.chunks import CHUNK_BYTES, document_offsets
+    from charloom.operators.chunks import read_chunks as fetch
+
+    corpus = prepared_corpus(spark, folder, with_vocab=False)
+    starts = draw_chunk_starts(split_sizes(corpus.docs), n, seed=seed)
+    offsets = document_offsets(corpus.docs, corpus.n_docs)
+    return fetch(corpus.docs, offsets, starts, length or CHUNK_BYTES)

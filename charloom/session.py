@@ -3,6 +3,7 @@ scratch folder jobs use to cut lineage or stage intermediate tables."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,14 +37,15 @@ def scratch_root(spark: SparkSession) -> str:
 
     Jobs never invent a machine-local folder: on a cluster every executor must
     see what another one wrote, so the folder has to come from the session."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can "
-            "reach (for example on the cluster's shared file system)")
     sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can "
+                "reach (for example on the cluster's shared file system)")
+        # A single-machine session: every task sees the same local disk.
+        path = tempfile.mkdtemp(prefix="charloom-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")

@@ -1,0 +1,64 @@
+"""Versioned snapshot tables written by micro-batches.
+
+A table is a Parquet folder partitioned by `version`; micro-batch b writes
+version b with dynamic partition overwrite, built only from versions below b
+and the batch itself. A micro-batch replayed after a failure therefore
+rewrites the same version with the same rows: the sink is idempotent, and a
+restart neither loses nor repeats rows. Spark's commit protocol publishes a
+version only when its job commits, so readers never see half a version.
+
+Each version is a full copy (copy-on-write). Old versions are kept for
+audit; retention is left to the table's owner.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_VERSION = re.compile(r"version=(\d+)")
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed versions of the table at `path` (empty when it has none)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:
+        return []
+    found = {int(m.group(1)) for f in files for m in [_VERSION.search(f)] if m}
+    return sorted(found)
+
+
+def read_version(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    """The newest version (below `below` when given), without the version column."""
+    vs = [v for v in versions(spark, path) if below is None or v < below]
+    if not vs:
+        return None
+    df = spark.read.parquet(path)
+    return df.where(F.col("version") == vs[-1]).drop("version")
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write (or rewrite) one version of the table."""
+    (df.withColumn("version", F.lit(version)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch's rows to a log partitioned by batch id; a replay
+    of the same batch replaces its own partition only."""
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def read_log(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    """All rows of a batch log (batches below `below` when given)."""
+    try:
+        df = spark.read.parquet(path)
+    except Exception:
+        return None
+    if below is not None:
+        df = df.where(F.col("batch_id") < below)
+    return df
