@@ -1,0 +1,75 @@
+"""Every job with an exact answer equals its DuckDB reference SQL on the
+sf0.01 tables and on the small table copy with nulls and repeated keys."""
+
+from __future__ import annotations
+
+import pytest
+
+from charloom.plans import corpus, files, models, prompts, reference_sql, shards, training, windows
+from charloom.streaming import feed
+from conftest import assert_same_rows
+
+JOBS = {
+    "split_corpus": (corpus.split_corpus, ["doc_id"]),
+    "upsert_corpus_docs": (feed.upsert_corpus_docs, ["doc_id"]),
+    "write_corpus": (files.write_corpus, ["doc_id"]),
+    "build_vocab": (corpus.build_vocab, ["ch"]),
+    "write_vocab": (files.write_vocab, None),
+    "document_charsets": (corpus.document_charsets, ["doc_id"]),
+    "split_charsets": (corpus.split_charsets, None),
+    "corpus_sizes": (corpus.corpus_sizes, ["split"]),
+    "char_frequencies": (corpus.char_frequencies, ["split", "ch"]),
+    "val_only_chars": (corpus.val_only_chars, ["ch"]),
+    "shard_doc_counts": (corpus.shard_doc_counts, ["shard_path"]),
+    "late_arrivals_report": (corpus.late_arrivals_report, ["day"]),
+    "normalize_newlines": (corpus.normalize_newlines_feed, None),
+    "filter_short": (corpus.drop_short_documents, ["doc_id"]),
+    "truncate_tokens": (corpus.truncate_tokens, ["doc_id"]),
+    "decode_tokens": (corpus.decode_tokens, ["doc_id"]),
+    "encode_text": (corpus.encode_text, ["doc_id"]),
+    "encoding_roundtrip_check": (corpus.encoding_roundtrip_check, ["doc_id"]),
+    "vocab_coverage_by_lang": (corpus.vocab_coverage_by_lang, ["lang"]),
+    "corpus_offsets": (corpus.corpus_offsets, ["doc_id"]),
+    "next_token_windows": (training.next_token_windows, ["doc_id", "start"]),
+    "assemble_batches": (training.assemble_batches, ["split", "batch_id"]),
+    "write_batches": (training.write_batches, ["split", "batch_id"]),
+    "build_tiled_batches": (training.build_tiled_batches, ["split", "batch_id"]),
+    "fit_next_token": (training.fit_next_token, ["context", "next_id"]),
+    "train_count_model": (training.train_count_model, ["context_id", "next_id"]),
+    "score_windows_counts": (training.score_windows_counts, ["doc_id", "start"]),
+    "cross_entropy": (training.cross_entropy, ["group_key"]),
+    "document_perplexity": (training.document_perplexity, ["doc_id"]),
+    "top_perplexity_documents": (training.top_perplexity_documents, ["split", "rank"]),
+    "select_alpha_by_val_loss": (training.select_alpha_by_val_loss, ["alpha"]),
+    "save_load_count_model": (training.save_load_count_model, None),
+    "prompt_validation": (prompts.prompt_validation, ["request_id"]),
+    "unknown_chars": (corpus.unknown_chars, ["ch"]),
+    "next_token_probs_counts": (prompts.next_token_probs_counts, ["request_id"]),
+    "list_shards": (shards.list_shards, ["path"]),
+    "read_text_corpus": (shards.read_text_corpus, ["path"]),
+    "read_vocab": (files.read_vocab, ["path", "token_id"]),
+    "validate_checkpoints": (models.validate_checkpoints, ["run_id", "step"]),
+    "load_checkpoint": (models.load_checkpoint, ["name"]),
+    "window_counts_per_split": (windows.window_counts_per_split, ["split"]),
+}
+
+
+def test_every_reference_has_a_job():
+    assert set(reference_sql.BY_JOB) <= set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sf001(spark, sf001, name):
+    job, key = JOBS[name]
+    assert_same_rows(job(spark, sf001), sf001, reference_sql.BY_JOB[name], key, rel=1e-8)
+
+
+ODD_JOBS = ["split_corpus", "upsert_corpus_docs", "build_vocab", "corpus_sizes", "char_frequencies",
+            "corpus_offsets", "next_token_windows", "train_count_model", "cross_entropy", "prompt_validation",
+            "list_shards", "read_vocab", "validate_checkpoints", "late_arrivals_report", "document_charsets"]
+
+
+@pytest.mark.parametrize("name", ODD_JOBS)
+def test_matches_reference_odd(spark, odd, name):
+    job, key = JOBS[name]
+    assert_same_rows(job(spark, odd), odd, reference_sql.BY_JOB[name], key, rel=1e-8)
