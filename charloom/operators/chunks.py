@@ -4,9 +4,11 @@ The trainer reads fixed-length byte chunks at random offsets of one file made
 by appending each split's documents with no separator. Here that file is never
 built: each document's byte offset comes from an exact running sum, and chunk
 requests are answered by a range join on 64 KiB byte buckets. The requests are
-few (a parameter), so they are broadcast; each request overlaps at most
-length + 1 non-empty documents, which bounds the matched pairs, so those are
-broadcast too and only the matched documents' text is read.
+few (a parameter); each request overlaps at most length + 1 non-empty
+documents, which bounds the matched pairs by requests * (length + 1). When
+that bound is under BROADCAST_PAIRS the requests and the matched pairs are
+broadcast, so the document table is scanned once with no shuffle of its text;
+above it both joins are left to the planner's shuffle joins.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from charloom.operators.ordering import ordered_prefix
 
 BUCKET_BYTES = 1 << 16
 CHUNK_BYTES = 32 * 128 - 1
+# Largest proven bound on matched (request, document) pairs that is broadcast.
+BROADCAST_PAIRS = 2_000_000
 
 
 def document_offsets(docs: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -34,22 +38,30 @@ def _buckets(start, length):
                                 F.floor((start + length - 1) / BUCKET_BYTES).cast("bigint")))
 
 
-def read_chunks(docs: DataFrame, offsets: DataFrame, requests: DataFrame, length: int = CHUNK_BYTES) -> DataFrame:
+def read_chunks(docs: DataFrame, offsets: DataFrame, requests: DataFrame, length: int = CHUNK_BYTES,
+                n_requests: int | None = None) -> DataFrame:
     """(split, chunk_id, byte_start) requests -> (split, chunk_id, byte_start,
     raw): bytes [byte_start, byte_start + length) of the split's joined
     corpus, shorter only at its end. Chunks cross documents and may cut a
-    multi-byte character."""
+    multi-byte character. `n_requests` (counted when not given) decides
+    whether the joins broadcast."""
     req = requests.select("split", "chunk_id", "byte_start")
+    if n_requests is None:
+        n_requests = req.count()
+    small = n_requests * (length + 1) <= BROADCAST_PAIRS
+
+    def bc(df):
+        return F.broadcast(df) if small else df
+
     doc_b = offsets.where(F.col("n_bytes") > 0).select(
         "split", "doc_id", "byte_offset", "n_bytes", _buckets(F.col("byte_offset"), F.col("n_bytes")).alias("b"))
     req_b = req.select("split", "chunk_id", "byte_start", _buckets(F.col("byte_start"), F.lit(length)).alias("b"))
     lo = F.greatest(F.col("byte_start"), F.col("byte_offset"))
     hi = F.least(F.col("byte_start") + F.lit(length), F.col("byte_offset") + F.col("n_bytes"))
-    pairs = (doc_b.join(F.broadcast(req_b), ["split", "b"])
+    pairs = (doc_b.join(bc(req_b), ["split", "b"])
              .where((lo < hi) & (F.col("b") == F.floor(lo / BUCKET_BYTES)))
              .select("split", "chunk_id", "byte_start", "doc_id", "byte_offset", lo.alias("lo"), hi.alias("hi")))
-    # At most len(requests) * (length + 1) rows: small enough to broadcast.
-    pieces = docs.select("doc_id", "text").join(F.broadcast(pairs), "doc_id").select(
+    pieces = docs.select("doc_id", "text").join(bc(pairs), "doc_id").select(
         "split", "chunk_id", "byte_start", "byte_offset",
         F.substring(F.encode("text", "UTF-8"), (F.col("lo") - F.col("byte_offset") + 1).cast("int"),
                     (F.col("hi") - F.col("lo")).cast("int")).alias("piece"))

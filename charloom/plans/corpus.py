@@ -302,4 +302,4 @@ def read_chunks(spark: SparkSession, folder: str, n: int = 200, length: int | No
     corpus = prepared_corpus(spark, folder, with_vocab=False)
     starts = draw_chunk_starts(split_sizes(corpus.docs), n, seed=seed)
     offsets = document_offsets(corpus.docs, corpus.n_docs)
-    return fetch(corpus.docs, offsets, starts, length or CHUNK_BYTES)
+    return fetch(corpus.docs, offsets, starts, length or CHUNK_BYTES, n_requests=2 * n)

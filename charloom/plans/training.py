@@ -249,7 +249,7 @@ def draw_batches(corpus: PreparedCorpus, vocab: Vocabulary, n: int = EVAL_BATCHE
     docs = corpus.docs
     starts = draw_chunk_starts(split_sizes(docs), n, batch_size, block, seed)
     offsets = document_offsets(docs, corpus.n_docs)
-    chunks = read_chunks(docs, offsets, starts, batch_size * block - 1)
+    chunks = read_chunks(docs, offsets, starts, batch_size * block - 1, n_requests=2 * n)
     clean = clean_bytes(chunks.select(
         F.concat_ws(":", "split", F.col("chunk_id").cast("string"), F.col("byte_start").cast("string"))
         .alias("path"), F.col("raw").alias("content")))
