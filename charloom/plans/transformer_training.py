@@ -149,7 +149,7 @@ def _save_checkpoint(spark: SparkSession, out_dir: str, run_id: str, step: int,
     rows = [(run_id, step, k, [int(d) for d in w[k].shape], w[k].ravel().astype(np.float32).tolist())
             for k in names]
     (spark.createDataFrame(rows, CHECKPOINT_SCHEMA).write.mode("append")
-     .parquet(f"{out_dir}/checkpoint_tensors"))
+     .parquet(f"{out_dir}/checkpoint_tensors.parquet"))
 
 
 def train_char_transformer(spark: SparkSession, folder: str, out_dir: str | None = None, run_id: str = "train",
@@ -160,8 +160,9 @@ def train_char_transformer(spark: SparkSession, folder: str, out_dir: str | None
     """Train on the current corpus of `folder` and return the loss report
     read back from `out_dir`: run_id, step, train_loss, val_loss.
 
-    `out_dir` receives checkpoint_tensors, run_configs, vocab_files (the
-    checkpoint tables), losses (the report) and steps (step, loss,
+    `out_dir` becomes a table folder (one <name>.parquet per table) holding
+    checkpoint_tensors, run_configs and vocab_files in the layout the
+    checkpoint jobs read, losses (the report) and steps (run_id, step, loss,
     grad_norm of every update). With `verbose` each evaluation's losses are
     also printed."""
     if n_embd % n_head:
@@ -184,13 +185,13 @@ def train_char_transformer(spark: SparkSession, folder: str, out_dir: str | None
     content = "".join(ch + "\n" for ch in vocab.chars).encode("utf-8")
     write_table(spark.createDataFrame([(vocab_path, started, bytearray(content))],
                                       "path string, modification_time timestamp, content binary"),
-                f"{out_dir}/vocab_files")
+                f"{out_dir}/vocab_files.parquet")
     write_table(spark.createDataFrame(
         [(run_id, n_embd, n_head, n_layer, block_size, float(dropout), float(learning_rate), vocab_path,
           vocab.size, max_iters, started)],
         "run_id string, n_embd int, n_head int, n_layer int, block_size int, dropout double, "
         "learning_rate double, vocab_path string, vocab_size int, max_iters int, started_at timestamp"),
-        f"{out_dir}/run_configs")
+        f"{out_dir}/run_configs.parquet")
 
     train = PreparedCorpus(corpus.docs.where(F.col("split") == "train"), corpus.n_train, corpus.n_train, vocab)
     drawn = draw_batches(train, vocab, max_iters * batches_per_step, batch_size, block_size, seed)
@@ -216,10 +217,10 @@ def train_char_transformer(spark: SparkSession, folder: str, out_dir: str | None
         steps.append((run_id, step, float(loss), norm))
     _save_checkpoint(spark, out_dir, run_id, max_iters, w, names)
     write_table(spark.createDataFrame(steps, "run_id string, step bigint, loss double, grad_norm double"),
-                f"{out_dir}/steps")
+                f"{out_dir}/steps.parquet")
     write_table(spark.createDataFrame(report, "run_id string, step bigint, train_loss double, val_loss double"),
-                f"{out_dir}/losses")
-    return spark.read.parquet(f"{out_dir}/losses")
+                f"{out_dir}/losses.parquet")
+    return spark.read.parquet(f"{out_dir}/losses.parquet")
 
 
 def quick_train_char_transformer(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
