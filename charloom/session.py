@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "charloom",
                   extra: dict | None = None) -> SparkSession:
     """A local[cores] session with the settings the jobs assume: UTC session time,
-    AQE on, Arrow on, the web UI off."""
+    AQE on, Arrow on, one BLAS thread per Python worker, the web UI off. On a
+    cluster set the same `spark.executorEnv.*_NUM_THREADS` values."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -24,6 +25,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "charl
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        # Tasks already run one per core: NumPy's BLAS must not start its
+        # own threads in every Python worker.
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
+        .config("spark.executorEnv.MKL_NUM_THREADS", "1")
     )
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
