@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs whose result can be stated exactly.
+"""Expected results, as DuckDB SQL, of the jobs whose result can be stated exactly.
 
 Each constant computes, over the raw tables registered as views under their
 names, what the job of the same name returns; tests compare the Spark jobs
@@ -355,49 +355,3 @@ per_doc AS (
   FROM ids GROUP BY split, doc_id)
 SELECT split, count(*) AS n_docs, sum(nwin)::BIGINT AS n_windows, sum(sx)::BIGINT AS sum_x, sum(sy)::BIGINT AS sum_y
 FROM per_doc WHERE nwin > 0 GROUP BY split"""
-
-
-# Job name -> reference SQL.
-BY_JOB = {
-    "split_corpus": SPLIT_CORPUS_SQL,
-    "upsert_corpus_docs": CURRENT_CORPUS_SQL,
-    "write_corpus": WRITTEN_CORPUS_SQL,
-    "build_vocab": BUILD_VOCAB_SQL,
-    "write_vocab": WRITTEN_VOCAB_FILE_SQL,
-    "document_charsets": DOCUMENT_CHARSETS_SQL,
-    "split_charsets": SPLIT_CHARSETS_SQL,
-    "corpus_sizes": CORPUS_SIZES_SQL,
-    "char_frequencies": CHAR_FREQUENCIES_SQL,
-    "val_only_chars": VAL_ONLY_CHARS_SQL,
-    "shard_doc_counts": SHARD_DOC_COUNTS_SQL,
-    "late_arrivals_report": LATE_ARRIVALS_SQL,
-    "normalize_newlines": NORMALIZED_NEWLINES_SQL,
-    "filter_short": LONG_DOCUMENTS_SQL,
-    "truncate_tokens": LAST_TOKENS_SQL,
-    "decode_tokens": DECODED_PREVIEW_SQL,
-    "encode_text": ENCODED_WITH_STORED_VOCAB_SQL,
-    "encoding_roundtrip_check": ENCODING_ROUNDTRIP_SQL,
-    "vocab_coverage_by_lang": VOCAB_COVERAGE_BY_LANG_SQL,
-    "corpus_offsets": CORPUS_OFFSETS_SQL,
-    "next_token_windows": NEXT_TOKEN_WINDOWS_SQL,
-    "assemble_batches": ASSEMBLED_BATCHES_SQL,
-    "write_batches": TILED_BATCHES_SQL,
-    "build_tiled_batches": TILED_BATCHES_SQL,
-    "fit_next_token": FIT_ORDER1_SQL,
-    "train_count_model": COUNT_MODEL_SQL,
-    "score_windows_counts": SCORED_WINDOWS_SQL,
-    "cross_entropy": CROSS_ENTROPY_BY_SPLIT_SQL,
-    "document_perplexity": DOCUMENT_PERPLEXITY_SQL,
-    "top_perplexity_documents": TOP_PERPLEXITY_SQL,
-    "select_alpha_by_val_loss": ALPHA_GRID_SQL,
-    "save_load_count_model": SAVED_MODEL_CHECK_SQL,
-    "prompt_validation": PROMPT_VALIDATION_SQL,
-    "unknown_chars": UNKNOWN_PROMPT_CHARS_SQL,
-    "next_token_probs_counts": NEXT_CHAR_PROBS_SQL,
-    "list_shards": LISTED_SHARDS_SQL,
-    "read_text_corpus": TEXT_FILES_SQL,
-    "read_vocab": VOCAB_FILE_ENTRIES_SQL,
-    "validate_checkpoints": CHECKPOINT_STATUS_SQL,
-    "load_checkpoint": LOADED_CHECKPOINT_SQL,
-    "window_counts_per_split": WINDOW_COUNTS_SQL,
-}

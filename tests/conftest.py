@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the table folders, and a
-comparison of Spark results with DuckDB reference SQL."""
+comparison of Spark results with expected results in DuckDB SQL."""
 
 from __future__ import annotations
 
