@@ -137,7 +137,7 @@ def estimate_split_losses(corpus: PreparedCorpus, model: Transformer, eval_iters
     batches = draw_batches(corpus, model.vocab, eval_iters, batch_size, model.config.block_size, seed)
     windows = batches.select("split", F.explode(F.arrays_zip("x", "y")).alias("w")).select(
         "split", F.col("w.x").alias("x"), F.col("w.y").alias("y"))
-    scored = tf.score_given_windows(windows, model, ["split"])
+    scored = tf.score_given_windows(windows, model, ["split"], n_windows=2 * eval_iters * batch_size)
     rows = scored.groupBy("split").agg((F.sum("nll_sum") / F.sum("n_tokens")).alias("loss")).collect()
     return {r["split"]: r["loss"] for r in rows}
 
@@ -211,7 +211,10 @@ def train_char_transformer(spark: SparkSession, folder: str, out_dir: str | None
             if verbose:
                 print(line, flush=True)
         lo = step * batches_per_step
-        mine = batches.where(F.col("batch_id").between(lo, lo + batches_per_step - 1))
+        # One batch per task, up to one task per core: each batch is a full
+        # forward and backward pass.
+        mine = batches.where(F.col("batch_id").between(lo, lo + batches_per_step - 1)).repartition(
+            min(batches_per_step, spark.sparkContext.defaultParallelism), "batch_id")
         loss, _, grads = distributed_gradient(mine, w, config, names, dropout, seed, step)
         norm = opt.step(w, grads)
         steps.append((run_id, step, float(loss), norm))
