@@ -61,3 +61,30 @@ def test_length_quantiles_are_within_one_percent_of_rank(spark, sf001):
         hi = sum(1 for v in s if v <= r.length_q)
         target = r.q * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r.split, r.q)
+
+
+def test_val_train_copies_match_a_python_count(spark, sf001):
+    import duckdb
+
+    from charloom.plans import overlap
+
+    rows = duckdb.sql(f"SELECT doc_id, text FROM read_parquet('{sf001}/documents.parquet') ORDER BY doc_id").fetchall()
+    k = math.floor(0.9 * len(rows))
+    train: dict = {}
+    for _, t in rows[:k]:
+        train[t] = train.get(t, 0) + 1
+    want = {d: (len(t), train[t]) for d, t in rows[k:] if t in train}
+    got = {r.doc_id: (r.n_chars, r.n_train_copies) for r in overlap.val_train_copies(spark, sf001).collect()}
+    assert want and got == want
+
+
+def test_cross_split_copies_with_a_hot_text(spark):
+    from charloom.plans.overlap import cross_split_copies
+
+    # Made-up documents: one text copied into most rows of both splits.
+    rows = [("train", i, "hot" if i % 3 else f"t{i}") for i in range(300)]
+    rows += [("val", 1000 + i, "hot" if i % 2 else ("t3" if i == 4 else f"v{i}")) for i in range(40)]
+    rows += [("val", 2000, None), ("train", 2001, "")]
+    df = spark.createDataFrame(rows, "split string, doc_id bigint, text string")
+    got = {r.doc_id: r.n_train_copies for r in cross_split_copies(df).collect()}
+    assert got == {**{1000 + i: 200 for i in range(40) if i % 2}, 1004: 1}
