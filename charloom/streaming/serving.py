@@ -1,18 +1,29 @@
 """Serve prompt requests as they arrive, completing each request once.
 
 The count model is fitted once before the stream starts and its dense sampling
-weights are broadcast. Each micro-batch collapses retries and repeats per
-request_id (first arrival kept), drops requests already answered or rejected
-by an earlier batch, validates the rest and samples completions. Completions
-and rejections are written per micro-batch id, so a replayed batch rewrites
-its own rows: after a stop and restart no request is lost or answered twice.
+weights are broadcast. A keyed stateful step remembers, per request_id, that
+the request was seen: the first micro-batch holding a request passes on its
+earliest row (retries and repeats in that batch collapse to it), and every
+later arrival of the same id is dropped there. The state lives in Spark's
+state store, partitioned by request_id and versioned with the stream's
+checkpoint, so a micro-batch touches only the state of its own ids, never
+the history of the stream.
+
+Each passed request is validated and completed; completions and rejections
+are written per micro-batch id. A batch that Spark replays after a failure
+rewrites its own rows from the same state version: after a stop and restart
+no request is lost or answered twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from charloom.functions.random import DEFAULT_SEED
 from charloom.operators import generate as gen
@@ -21,6 +32,32 @@ from charloom.session import new_scratch_dir
 from charloom.streaming.keyed_table import BatchLog
 from charloom.streaming.sources import run_until_caught_up, table_stream
 
+REQUEST_SCHEMA = "request_id bigint, prompt string, max_new_tokens int, requested_at timestamp"
+
+
+def _first_arrival(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the earliest row of a request the first time its id is seen."""
+    if state.exists:
+        for _ in rows:
+            pass
+        return
+    frames = [f for f in rows if len(f)]
+    if not frames:
+        return
+    pdf = pd.concat(frames)
+    state.update((True,))
+    yield pdf.sort_values("requested_at", kind="stable").head(1)[
+        ["request_id", "prompt", "max_new_tokens", "requested_at"]]
+
+
+def first_arrivals(requests: DataFrame) -> DataFrame:
+    """Streaming (request_id, prompt, max_new_tokens, requested_at), one row
+    per request_id over the whole stream, at its first arrival."""
+    return requests.select("request_id", "prompt", "max_new_tokens", "requested_at").groupBy(
+        "request_id").applyInPandasWithState(
+        _first_arrival, outputStructType=REQUEST_SCHEMA, stateStructType="seen boolean",
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+
 
 class PromptServer:
     """Completion and rejection logs of one serving stream under `root`."""
@@ -34,19 +71,10 @@ class PromptServer:
         self.weights: np.ndarray = model.weights()
         self.seed = seed
 
-    def _answered(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        parts = [log.read(spark, below=batch_id) for log in (self.completions, self.rejected)]
-        parts = [p.select("request_id") for p in parts if p is not None]
-        if not parts:
-            return None
-        return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = gen.collapse_requests(batch)
-        answered = self._answered(spark, batch_id)
-        if answered is not None:
-            fresh = fresh.join(answered, "request_id", "left_anti")
+        """Validate and complete the requests first seen in one micro-batch."""
+        fresh = batch.select("request_id", "prompt", "max_new_tokens",
+                             F.col("requested_at").alias("first_requested_at"))
         checked = gen.validate_requests(fresh, self.vocab).persist()
         try:
             self.rejected.append(checked.where(~F.col("accepted")).select(
@@ -60,7 +88,7 @@ class PromptServer:
             checked.unpersist()
 
     def run(self, requests: DataFrame) -> None:
-        run_until_caught_up(requests, self.handle, self.checkpoint)
+        run_until_caught_up(first_arrivals(requests), self.handle, self.checkpoint)
 
     def served(self, spark: SparkSession) -> DataFrame:
         """request_id, completion, n_new, requested_at of every answered request."""
