@@ -41,6 +41,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from charloom.functions.random import DEFAULT_SEED
 from charloom.operators import backprop
@@ -52,6 +53,7 @@ from charloom.session import new_scratch_dir
 from charloom.sources.checkpoints import (MAX_BROADCAST_VALUES, Transformer, TransformerConfig,
                                           required_tensors)
 from charloom.sources.storage import write_table
+from charloom.sources.vocab_files import load_vocabulary
 
 log = logging.getLogger("charloom.training")
 
@@ -75,36 +77,44 @@ def _grad_task(handle, config: dict, dropout: float, seed: int, step: int, names
         acc = None
         n = 0
         loss_sum = 0.0
+        rows = []
         for rb in batches:
-            ids = rb.column("batch_id").to_pylist()
-            xs = rb.column("x").to_pylist()
-            ys = rb.column("y").to_pylist()
-            for bid, x, y in zip(ids, xs, ys):
-                rng = np.random.default_rng([seed, step, int(bid)]) if dropout > 0 else None
-                loss, g = backprop.loss_and_grads(w, config, np.asarray(x, np.int64), np.asarray(y, np.int64),
-                                                  dropout, rng)
-                flat = np.concatenate([g[k].ravel() for k in names]).astype(np.float64)
-                acc = flat if acc is None else acc + flat
-                n += 1
-                loss_sum += loss
-        if acc is None:
+            rows += zip(rb.column("batch_id").to_pylist(), rb.column("x").to_pylist(), rb.column("y").to_pylist())
+        if not rows:
             return
+        # A task holds a few batches; taking them in batch order makes the
+        # sum the same whatever order the shuffle delivered them in.
+        rows.sort(key=lambda r: r[0])
+        first = rows[0][0]
+        for bid, x, y in rows:
+            rng = np.random.default_rng([seed, step, int(bid)]) if dropout > 0 else None
+            loss, g = backprop.loss_and_grads(w, config, np.asarray(x, np.int64), np.asarray(y, np.int64),
+                                              dropout, rng)
+            flat = np.concatenate([g[k].ravel() for k in names]).astype(np.float64)
+            acc = flat if acc is None else acc + flat
+            n += 1
+            loss_sum += loss
         for s, lo in enumerate(range(0, total, SLICE_VALUES)):
             part = acc[lo: lo + SLICE_VALUES]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([s], pa.int32()), pa.array([n], pa.int64()), pa.array([loss_sum]),
-                 pa.array([part], pa.list_(pa.float64()))],
-                ["slice", "n", "loss_sum", "g"])
+                [pa.array([s], pa.int32()), pa.array([first], pa.int64()), pa.array([n], pa.int64()),
+                 pa.array([loss_sum]), pa.array([part], pa.list_(pa.float64()))],
+                ["slice", "first_batch", "n", "loss_sum", "g"])
     return run
 
 
 def _sum_slices(pdf: pd.DataFrame) -> pd.DataFrame:
-    g = np.sum(np.stack(pdf["g"].to_numpy()), axis=0)
-    return pd.DataFrame({"slice": [int(pdf["slice"].iloc[0])], "n": [int(pdf["n"].sum())],
-                         "loss_sum": [float(pdf["loss_sum"].sum())], "g": [g]})
+    # Rows arrive in shuffle-fetch order; summing in task order makes the
+    # result bit-for-bit the same when a step is recomputed.
+    pdf = pdf.sort_values("first_batch", kind="stable")
+    g = np.zeros(len(pdf["g"].iloc[0]))
+    for part in pdf["g"]:
+        g += part
+    return pd.DataFrame({"slice": [int(pdf["slice"].iloc[0])], "first_batch": [int(pdf["first_batch"].min())],
+                         "n": [int(pdf["n"].sum())], "loss_sum": [float(pdf["loss_sum"].sum())], "g": [g]})
 
 
-GRAD_SCHEMA = "slice int, n bigint, loss_sum double, g array<double>"
+GRAD_SCHEMA = "slice int, first_batch bigint, n bigint, loss_sum double, g array<double>"
 
 
 def distributed_gradient(batches: DataFrame, w: dict, config: dict, names: list[str], dropout: float,
@@ -152,19 +162,74 @@ def _save_checkpoint(spark: SparkSession, out_dir: str, run_id: str, step: int,
      .parquet(f"{out_dir}/checkpoint_tensors.parquet"))
 
 
+STEPS_SCHEMA = "run_id string, step bigint, loss double, grad_norm double"
+LOSSES_SCHEMA = "run_id string, step bigint, train_loss double, val_loss double"
+OPTIMIZER_SCHEMA = "run_id string, step bigint, name string, t int, m array<float>, v array<float>"
+
+
+def _read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path).where(F.col("run_id") == run_id)
+    except AnalysisException:
+        return None
+
+
+def _save_state(spark: SparkSession, out_dir: str, run_id: str, step: int, w: dict, opt: backprop.AdamW,
+                names: list[str], steps: list, losses: tuple | None) -> None:
+    """Append the updates since the last save, the checkpoint, the optimizer
+    state and, last, the loss row, which marks the save complete."""
+    if steps:
+        spark.createDataFrame(steps, STEPS_SCHEMA).write.mode("append").parquet(f"{out_dir}/steps.parquet")
+    _save_checkpoint(spark, out_dir, run_id, step, w, names)
+    rows = [(run_id, step, k, opt.t, opt.m[k].ravel().tolist() if k in opt.m else None,
+             opt.v[k].ravel().tolist() if k in opt.v else None) for k in names]
+    spark.createDataFrame(rows, OPTIMIZER_SCHEMA).write.mode("append").parquet(f"{out_dir}/optimizer_state.parquet")
+    if losses is not None:
+        spark.createDataFrame([losses], LOSSES_SCHEMA).write.mode("append").parquet(f"{out_dir}/losses.parquet")
+
+
+def _resume_point(spark: SparkSession, out_dir: str, run_id: str, spec, opt: backprop.AdamW) -> tuple[int, dict] | None:
+    """The last completely saved step of the run in `out_dir` and its weights,
+    with `opt` restored to the state saved with them; None when nothing was
+    saved."""
+    losses = _read_run(spark, f"{out_dir}/losses.parquet", run_id)
+    done = losses.agg(F.max("step")).collect()[0][0] if losses is not None else None
+    if done is None:
+        return None
+    shapes = dict(spec)
+    w, m, v, t = {}, {}, {}, 0
+    ckpt = _read_run(spark, f"{out_dir}/checkpoint_tensors.parquet", run_id).where(F.col("step") == done)
+    for r in ckpt.dropDuplicates(["name"]).collect():
+        w[r["name"]] = np.asarray(r["values"], np.float32).reshape(shapes[r["name"]])
+    state = _read_run(spark, f"{out_dir}/optimizer_state.parquet", run_id).where(F.col("step") == done)
+    for r in state.dropDuplicates(["name"]).collect():
+        t = r["t"]
+        if r["m"] is not None:
+            m[r["name"]] = np.asarray(r["m"], np.float32).reshape(shapes[r["name"]])
+            v[r["name"]] = np.asarray(r["v"], np.float32).reshape(shapes[r["name"]])
+    missing = [k for k in shapes if k not in w]
+    if missing:
+        raise ValueError(f"saved step {done} of run {run_id} lacks {missing[0]}")
+    opt.t, opt.m, opt.v = t, m, v
+    return done, w
+
+
 def train_char_transformer(spark: SparkSession, folder: str, out_dir: str | None = None, run_id: str = "train",
                            n_embd: int = 256, n_head: int = 8, n_layer: int = 6, block_size: int = BLOCK_SIZE,
                            batch_size: int = BATCH_SIZE, max_iters: int = 20000, learning_rate: float = 3e-4,
                            dropout: float = 0.1, eval_interval: int = 100, eval_iters: int = 200,
-                           batches_per_step: int = 1, seed: int = DEFAULT_SEED, verbose: bool = True) -> DataFrame:
+                           batches_per_step: int = 1, seed: int = DEFAULT_SEED, verbose: bool = True,
+                           resume: bool = False) -> DataFrame:
     """Train on the current corpus of `folder` and return the loss report
     read back from `out_dir`: run_id, step, train_loss, val_loss.
 
     `out_dir` becomes a table folder (one <name>.parquet per table) holding
     checkpoint_tensors, run_configs and vocab_files in the layout the
-    checkpoint jobs read, losses (the report) and steps (run_id, step, loss,
-    grad_norm of every update). With `verbose` each evaluation's losses are
-    also printed."""
+    checkpoint jobs read, losses (the report), steps (run_id, step, loss,
+    grad_norm of every update) and optimizer_state. Everything is saved at
+    each evaluation; with `resume` a run continues from its last complete
+    save in `out_dir` and ends exactly as an uninterrupted run would. With
+    `verbose` each evaluation's losses are also printed."""
     if n_embd % n_head:
         raise ValueError("n_embd must be a multiple of n_head")
     out_dir = out_dir or new_scratch_dir(spark, "transformer")
@@ -178,33 +243,41 @@ def train_char_transformer(spark: SparkSession, folder: str, out_dir: str | None
     if n_params > MAX_BROADCAST_VALUES:
         raise ValueError(f"model of {n_params} weights exceeds the broadcast limit {MAX_BROADCAST_VALUES}")
     config = dict(n_layer=n_layer, n_head=n_head, head_size=n_embd // n_head)
-    w = backprop.init_weights(spec, seed)
     opt = backprop.AdamW(names, lr=learning_rate)
-
     vocab_path = f"vocab/{run_id}.txt"
-    content = "".join(ch + "\n" for ch in vocab.chars).encode("utf-8")
-    write_table(spark.createDataFrame([(vocab_path, started, bytearray(content))],
-                                      "path string, modification_time timestamp, content binary"),
-                f"{out_dir}/vocab_files.parquet")
-    write_table(spark.createDataFrame(
-        [(run_id, n_embd, n_head, n_layer, block_size, float(dropout), float(learning_rate), vocab_path,
-          vocab.size, max_iters, started)],
-        "run_id string, n_embd int, n_head int, n_layer int, block_size int, dropout double, "
-        "learning_rate double, vocab_path string, vocab_size int, max_iters int, started_at timestamp"),
-        f"{out_dir}/run_configs.parquet")
-
-    train = PreparedCorpus(corpus.docs.where(F.col("split") == "train"), corpus.n_train, corpus.n_train, vocab)
-    drawn = draw_batches(train, vocab, max_iters * batches_per_step, batch_size, block_size, seed)
-    drawn.select("batch_id", "x", "y").orderBy("batch_id").write.mode("overwrite").parquet(f"{out_dir}/train_batches")
-    batches = spark.read.parquet(f"{out_dir}/train_batches")
-
-    report, steps = [], []
-    for step in range(max_iters):
-        if step % eval_interval == 0 or step == max_iters - 1:
+    first_step = 0
+    resumed = _resume_point(spark, out_dir, run_id, spec, opt) if resume else None
+    if resumed is not None:
+        first_step, w = resumed
+        saved = load_vocabulary(spark, out_dir, vocab_path)
+        if saved.chars != vocab.chars:
+            raise ValueError(f"the corpus vocabulary differs from the one run {run_id} was trained with")
+    else:
+        w = backprop.init_weights(spec, seed)
+        content = "".join(ch + "\n" for ch in vocab.chars).encode("utf-8")
+        write_table(spark.createDataFrame([(vocab_path, started, bytearray(content))],
+                                          "path string, modification_time timestamp, content binary"),
+                    f"{out_dir}/vocab_files.parquet")
+        write_table(spark.createDataFrame(
+            [(run_id, n_embd, n_head, n_layer, block_size, float(dropout), float(learning_rate), vocab_path,
+              vocab.size, max_iters, started)],
+            "run_id string, n_embd int, n_head int, n_layer int, block_size int, dropout double, "
+            "learning_rate double, vocab_path string, vocab_size int, max_iters int, started_at timestamp"),
+            f"{out_dir}/run_configs.parquet")
+        train = PreparedCorpus(corpus.docs.where(F.col("split") == "train"), corpus.n_train, corpus.n_train, vocab)
+        drawn = draw_batches(train, vocab, max_iters * batches_per_step, batch_size, block_size, seed)
+        (drawn.select("batch_id", "x", "y").orderBy("batch_id").write.mode("overwrite")
+         .parquet(f"{out_dir}/train_batches.parquet"))
+    batches = spark.read.parquet(f"{out_dir}/train_batches.parquet")
+
+    steps: list = []
+    for step in range(first_step, max_iters):
+        if (step % eval_interval == 0 or step == max_iters - 1) and not (resumed and step == first_step):
             model = Transformer(cfg, w, vocab, run_id, step)
             losses = estimate_split_losses(corpus, model, eval_iters, batch_size, seed + 1 + step)
-            report.append((run_id, step, losses.get("train"), losses.get("val")))
-            _save_checkpoint(spark, out_dir, run_id, step, w, names)
+            _save_state(spark, out_dir, run_id, step, w, opt, names, steps,
+                        (run_id, step, losses.get("train"), losses.get("val")))
+            steps = []
             line = (f"step {step:5d} | train loss {losses.get('train', float('nan')):.3f} | "
                     f"val loss {losses.get('val', float('nan')):.3f}")
             log.info(line)
@@ -218,12 +291,10 @@ def train_char_transformer(spark: SparkSession, folder: str, out_dir: str | None
         loss, _, grads = distributed_gradient(mine, w, config, names, dropout, seed, step)
         norm = opt.step(w, grads)
         steps.append((run_id, step, float(loss), norm))
-    _save_checkpoint(spark, out_dir, run_id, max_iters, w, names)
-    write_table(spark.createDataFrame(steps, "run_id string, step bigint, loss double, grad_norm double"),
-                f"{out_dir}/steps.parquet")
-    write_table(spark.createDataFrame(report, "run_id string, step bigint, train_loss double, val_loss double"),
-                f"{out_dir}/losses.parquet")
-    return spark.read.parquet(f"{out_dir}/losses.parquet")
+    if first_step < max_iters:
+        _save_state(spark, out_dir, run_id, max_iters, w, opt, names, steps, None)
+    return spark.read.parquet(f"{out_dir}/losses.parquet").where(F.col("run_id") == run_id).dropDuplicates(
+        ["run_id", "step"])
 
 
 def quick_train_char_transformer(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

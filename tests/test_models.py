@@ -202,3 +202,30 @@ def test_transformer_completions_are_repeatable_and_crop_the_context(spark):
     assert a == b
     for r, (_, p, n) in zip(a, [(1, "abcdefgabcdefg", 9), (2, "g", 3), (3, "ab", 0)]):
         assert r.completion.startswith(p) and len(r.completion) == len(p) + n
+
+
+def test_resumed_training_ends_as_an_uninterrupted_run(spark, sf0001, tmp_path, monkeypatch):
+    from charloom.plans import transformer_training as tt
+    from charloom.sources import checkpoints as ck
+
+    settings = dict(run_id="r", n_embd=8, n_head=2, n_layer=1, block_size=16, max_iters=9, learning_rate=3e-3,
+                    eval_interval=4, eval_iters=3, batches_per_step=2, verbose=False)
+    whole = sorted(tt.train_char_transformer(spark, sf0001, str(tmp_path / "a"), **settings).collect())
+
+    original = tt.distributed_gradient
+
+    def stop_at_six(batches, w, config, names, dropout, seed, step):
+        if step == 6:
+            raise RuntimeError("stopped")
+        return original(batches, w, config, names, dropout, seed, step)
+
+    out = str(tmp_path / "b")
+    monkeypatch.setattr(tt, "distributed_gradient", stop_at_six)
+    with pytest.raises(RuntimeError, match="stopped"):
+        tt.train_char_transformer(spark, sf0001, out, **settings)
+    monkeypatch.setattr(tt, "distributed_gradient", original)
+    resumed = sorted(tt.train_char_transformer(spark, sf0001, out, resume=True, **settings).collect())
+    assert resumed == whole
+    a = ck.load_transformer(spark, str(tmp_path / "a"), "r", 9).weights
+    b = ck.load_transformer(spark, out, "r", 9).weights
+    assert all(np.array_equal(a[k], b[k]) for k in a)
