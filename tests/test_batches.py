@@ -61,3 +61,28 @@ def test_model_comparison_has_the_uniform_baseline(spark, sf001):
         assert math.isclose(mine["uniform"], math.log(cfg["vocab_size"]))
         assert mine["counts"] < mine["uniform"]
         assert any(m.startswith("step_") for m in mine)
+
+
+def test_too_small_split_fails_naming_it(spark):
+    import pytest
+
+    from charloom.plans.corpus import draw_chunk_starts
+
+    sizes = spark.createDataFrame([("train", 10_000), ("val", 4_000)], "split string, size bigint")
+    with pytest.raises(ValueError, match="split val"):
+        draw_chunk_starts(sizes)
+
+
+def test_exported_batches_cap_rows_per_file(spark, sf0001, tmp_path):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    out = str(tmp_path / "wb")
+    rows = training.write_batches(spark, sf0001, out, max_rows=7).collect()
+    files = glob.glob(f"{out}/batches/split=*/*.parquet")
+    counts = [pq.ParquetFile(f).metadata.num_rows for f in files]
+    assert files and max(counts) <= 7 and sum(counts) == len(rows)
+    assert {os.path.basename(os.path.dirname(f)) for f in files} == {"split=train", "split=val"}
+    assert os.path.isdir(f"{out}/vocab")
