@@ -229,3 +229,16 @@ def test_resumed_training_ends_as_an_uninterrupted_run(spark, sf0001, tmp_path,
     a = ck.load_transformer(spark, str(tmp_path / "a"), "r", 9).weights
     b = ck.load_transformer(spark, out, "r", 9).weights
     assert all(np.array_equal(a[k], b[k]) for k in a)
+
+
+def test_next_char_draws_do_not_depend_on_partitioning(spark, sf0001):
+    from charloom.plans import prompts
+
+    probs = prompts.next_token_probs_counts(spark, sf0001)
+    a = sorted(probs.repartition(1).select(
+        "request_id", gen.sample_from_weights(F.col("probs"), 3, F.col("request_id")).alias("k")).collect())
+    b = sorted(probs.repartition(7).select(
+        "request_id", gen.sample_from_weights(F.col("probs"), 3, F.col("request_id")).alias("k")).collect())
+    assert a == b and a
+    job = {r.request_id: r.next_id for r in prompts.sample_next_token(spark, sf0001, seed=3).collect()}
+    assert job == {r.request_id: r.k for r in a}

@@ -115,3 +115,14 @@ def test_extraction_job_writes_split_sample_vocab_and_quarantine(spark, sf001, t
     content = open(os.path.join(out, "vocab", vocab_file[0]), encoding="utf-8", newline="").read()
     chars = sorted({ch for r in got for ch in r.text})
     assert content == "".join(ch + "\n" for ch in chars)
+
+
+def test_merged_vocabulary_is_the_union_of_the_extracted_splits(spark, sf001, tmp_path):
+    out = str(tmp_path / "merge")
+    texts = shards.extract_shard_corpus(spark, sf001, out).collect()
+    train = {c for r in texts if r.split == "train" for c in r.text}
+    val = {c for r in texts if r.split == "val" for c in r.text}
+    got = sorted(shards.merge_vocabs(spark, sf001, str(tmp_path / "merge2")).collect(), key=lambda r: r.token_id)
+    assert [r.ch for r in got] == sorted(train | val)
+    assert [r.token_id for r in got] == list(range(len(got)))
+    assert all(r.in_train == (r.ch in train) and r.in_val == (r.ch in val) for r in got)
