@@ -69,5 +69,6 @@ def read_chunks(docs: DataFrame, offsets: DataFrame, requests: DataFrame, length
         F.array_sort(F.collect_list(F.struct("byte_offset", "piece"))).alias("ps"))
     raw = F.aggregate("ps", F.lit(b"").cast("binary"), lambda acc, p: F.concat(acc, p["piece"]))
     got = grouped.select("split", "chunk_id", "byte_start", raw.alias("raw"))
-    return req.join(got, ["split", "chunk_id", "byte_start"], "left").select(
+    # Chunks are at most n_requests * length bytes: under the bound, ship them.
+    return req.join(bc(got), ["split", "chunk_id", "byte_start"], "left").select(
         "split", "chunk_id", "byte_start", F.coalesce("raw", F.lit(b"").cast("binary")).alias("raw"))
