@@ -14,7 +14,7 @@ from __future__ import annotations
 import lzma
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,3 +172,20 @@ def clean_bytes(files: DataFrame, content_col: str = "content") -> DataFrame:
                             "\r", "").alias("text"))
     py = src.where(has_marker).mapInArrow(_clean_task, "path string, text string")
     return jvm.unionByName(py)
+
+
+def file_history(folder_log: DataFrame) -> DataFrame:
+    """Every version of every listed shard in a folder log: path,
+    modification_time, length, status, n_bytes (null unless ok), is_latest.
+
+    Repeated rows of one (path, modification_time) are copies and count once;
+    `is_latest` marks the version the folder holds now. Each version is
+    decoded once, so the history costs one pass over the shard bytes."""
+    versions = (folder_log.where(is_shard(F.col("path")))
+                .select("path", "modification_time", "length", "content")
+                .dropDuplicates(["path", "modification_time"]))
+    decoded = decode_shards(versions, keep=["modification_time", "length"])
+    newest = F.max("modification_time").over(Window.partitionBy("path"))
+    return decoded.select("path", "modification_time", "length", "status",
+                          F.when(F.col("status") == "ok", F.col("n_bytes")).alias("n_bytes"),
+                          (F.col("modification_time") == newest).alias("is_latest"))

@@ -12,6 +12,7 @@ import pytest
 
 from charloom.plans import shards
 from charloom.sources import shards as shard_src
+from conftest import _norm
 
 
 def _current_files(folder: str) -> dict[str, bytes]:
@@ -126,3 +127,37 @@ def test_merged_vocabulary_is_the_union_of_the_extracted_splits(spark, sf001, tm
     assert [r.ch for r in got] == sorted(train | val)
     assert [r.token_id for r in got] == list(range(len(got)))
     assert all(r.in_train == (r.ch in train) and r.in_val == (r.ch in val) for r in got)
+
+
+def test_shard_history_lists_every_version_with_its_status(spark, sf001):
+    path = os.path.join(sf001, "shard_files.parquet")
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT path, modification_time, length, content FROM read_parquet('{path}')").fetchall()
+    listed = [r for r in rows if _listed(r[0])]
+    newest = {}
+    for p, mt, _, _ in listed:
+        newest[p] = max(newest.get(p, mt), mt)
+    want = {}
+    for p, mt, length, content in listed:
+        status, raw, _ = _decode(bytes(content)) if content else ("bad_xz", None, None)
+        want[(p, _norm(mt))] = (length, status, len(raw) if status == "ok" else None, mt == newest[p])
+    got = {(r.path, _norm(r.modification_time)): (r.length, r.status, r.n_bytes, r.is_latest)
+           for r in shards.shard_file_history(spark, sf001).collect()}
+    assert got == want
+
+
+def test_file_history_keeps_every_rewrite_once(spark):
+    import datetime as dt
+
+    # Made-up folder log: a good shard later rewritten truncated, a repeated
+    # row, and files that are not listed shards.
+    good = lzma.compress("old text\r\n".encode(), format=lzma.FORMAT_XZ)
+    t0, t1 = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    rows = [("landing/a.xz", t0, len(good), bytearray(good)), ("landing/a.xz", t0, len(good), bytearray(good)),
+            ("landing/a.xz", t1, 5, bytearray(good[:5])), ("landing/b.XZ", t0, 1, bytearray(b"x")),
+            ("landing/tmp/c.xz", t0, len(good), bytearray(good)), ("landing/_e.xz", t1, 0, bytearray())]
+    log = spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
+    got = {(r.path, r.modification_time): (r.status, r.n_bytes, r.is_latest)
+           for r in shard_src.file_history(log).collect()}
+    assert got == {("landing/a.xz", t0): ("ok", 10, False), ("landing/a.xz", t1): ("bad_xz", None, True),
+                   ("landing/_e.xz", t1): ("bad_xz", None, True)}
