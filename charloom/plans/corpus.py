@@ -146,13 +146,14 @@ def truncate_tokens(spark: SparkSession, folder: str, n: int = BLOCK_SIZE, side:
     return enc.select("doc_id", cut.alias("ids"))
 
 
-def decode_tokens(spark: SparkSession, folder: str, preview: int = 1000) -> DataFrame:
-    """doc_id, text: the first `preview` ids of each encoded current text,
-    decoded again through the vocabulary."""
+def decode_tokens(spark: SparkSession, folder: str, preview: int | None = None) -> DataFrame:
+    """doc_id, text: each current text encoded with the vocabulary of all
+    current texts and decoded again, whole; an id outside the vocabulary
+    fails. `preview` decodes only each text's first ids instead."""
     corpus = prepared_corpus(spark, folder)
     enc = vocab_ops.encode_text(corpus.docs.select("doc_id", "text"), corpus.vocab, keep=["doc_id"])
-    return vocab_ops.decode_tokens(enc.select("doc_id", F.slice("ids", 1, preview).alias("ids")),
-                                   corpus.vocab).select("doc_id", "text")
+    ids = F.col("ids") if preview is None else F.slice("ids", 1, preview)
+    return vocab_ops.decode_tokens(enc.select("doc_id", ids.alias("ids")), corpus.vocab).select("doc_id", "text")
 
 
 def encode_text(spark: SparkSession, folder: str, vocab_path: str = "vocab/run_a.txt",

@@ -142,7 +142,7 @@ enc AS (
 LAST_TOKENS_SQL = _VOCAB_BASE + "," + _ENCODED + """
 SELECT doc_id, list_slice(ids, greatest(len(ids) - 127, 1), len(ids)) AS ids FROM enc"""
 
-DECODED_PREVIEW_SQL = _with(_CURRENT) + "\nSELECT doc_id, substring(text, 1, 1000) AS text FROM cur"
+DECODED_TEXTS_SQL = _with(_CURRENT) + "\nSELECT doc_id, text FROM cur"
 
 ENCODED_WITH_STORED_VOCAB_SQL = _CHAR_BASE + "," + _stored_vocab("vocab/run_a.txt") + """
 SELECT s.doc_id, coalesce(e.ids, []::INTEGER[]) AS ids FROM sp s
