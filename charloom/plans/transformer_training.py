@@ -285,9 +285,10 @@ def train_char_transformer(spark: SparkSession, folder: str, out_dir: str | None
                 print(line, flush=True)
         lo = step * batches_per_step
         # One batch per task, up to one task per core: each batch is a full
-        # forward and backward pass.
-        mine = batches.where(F.col("batch_id").between(lo, lo + batches_per_step - 1)).repartition(
-            min(batches_per_step, spark.sparkContext.defaultParallelism), "batch_id")
+        # forward and backward pass. A single batch needs no shuffle.
+        mine = batches.where(F.col("batch_id").between(lo, lo + batches_per_step - 1))
+        if batches_per_step > 1:
+            mine = mine.repartition(min(batches_per_step, spark.sparkContext.defaultParallelism), "batch_id")
         loss, _, grads = distributed_gradient(mine, w, config, names, dropout, seed, step)
         norm = opt.step(w, grads)
         steps.append((run_id, step, float(loss), norm))
