@@ -6,7 +6,7 @@ Jaccard similarity of at least 0.75, and the groups that such links form.
    which of them others have too. A document of whose shingles less than the
    threshold are shared can't be similar to any other and needs no more work.
 2. A token-group matrix over the rest. Equal sets become one. Sets are
-   partitioned into small groups that share their smallest hash, and each
+   partitioned into small groups that share their most widespread shingle, and each
    group's union of shingles is stored. A set's rarest shared shingles bound how
    much it can overlap with a group's union; only groups that could hold a
    similar set are opened and compared set by set.
@@ -37,8 +37,8 @@ CHUNK_SHINGLES, CHUNK_DOCS = 1_500_000, 60_000
 SEVERAL = 0xFFFF
 KEY_BITS = 40
 GROUP_SETS = 256
-#: Hits beyond the least that a similar set must show.
-PROBES = 16
+#: Shingles that a set must share with a group's union to open it, of as many more as a similar set may lack.
+PROBES = 2
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +170,7 @@ def _gather(table: pa.Table) -> pa.Table:
     told = dict(zip(key[several].tolist(), spread[several].tolist()))
     key, doc, spread = key[~several], doc[~several].astype(np.int64), spread[~several].astype(np.int64)
     if told:
-        spread += np.array([told.get(k, 0) if s == 1 else 0 for k, s in zip(key.tolist(), spread.tolist())], np.int64)
+        spread = np.array([told.get(k, s) for k, s in zip(key.tolist(), spread.tolist())], np.int64)
     n = np.asarray(info.field("n"))
     shared = np.bincount(doc, minlength=len(n))
     able = (shared * 100 >= n * THRESHOLD) & (n > 0)
@@ -249,11 +249,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 def _group_sets(rows: DataFrame) -> DataFrame:
     """Distinct sets that could be similar to another, partitioned into groups of about GROUP_SETS."""
     sets = rows.where("shared is not null").groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("shared").alias("shared"))
-    sets = sets.withColumn("least", F.array_min("shared"))
-    sizes = sets.groupBy("least").agg(F.ceil(F.count("*") / GROUP_SETS).alias("pieces")).where("pieces > 1")
-    return sets.join(sizes, "least", "left").select(
+    sets = sets.withColumn("common", F.element_at("shared", -1))
+    sizes = sets.groupBy("common").agg(F.ceil(F.count("*") / GROUP_SETS).alias("pieces")).where("pieces > 1")
+    return sets.join(sizes, "common", "left").select(
         "set_key", "n", "shared",
-        F.xxhash64("least", F.pmod(F.xxhash64("set_key"), F.coalesce("pieces", F.lit(1)))).alias("group_id"))
+        F.xxhash64("common", F.pmod(F.xxhash64("set_key"), F.coalesce("pieces", F.lit(1)))).alias("group_id"))
 
 
 def _links(sets: DataFrame) -> DataFrame:
