@@ -194,8 +194,3 @@ def map_texts(docs: DataFrame, results: str, work: Callable[[pa.Array], list], k
 
     return source.mapInArrow(run, schema).select(*[F.col(f"kept.`{c}`") for c in kept], *[f.name for f in fields])
 
-
-def sha256_hex(parts: list[str]) -> list[str]:
-    import hashlib
-
-    return [hashlib.sha256(x.encode("utf-8", "surrogatepass")).hexdigest() for x in parts]
