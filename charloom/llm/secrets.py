@@ -223,11 +223,15 @@ def redact(docs: DataFrame, field: Field | None, mark: str = "[SECRET]") -> Data
     return found.withColumn("text", clean("text", "secrets")).select(*[f"`{c}`" for c in docs.columns])
 
 
+def _count(kind: str) -> F.Column:
+    return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every one of `documents`: counts by pattern, and all spans as text."""
     docs = read_table(spark, folder, "documents")
     found = find_secrets(docs, fit_on_sample(docs), ["doc_id"])
     base = F.filter("secrets", lambda s: s["kind"] != "field")
     line = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
-    return found.select("doc_id", *[F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:3]],
+    return found.select("doc_id", *[_count(kind).alias(f"n_{kind}") for kind in KINDS[:3]],
                         F.sha2(line(base), 256).alias("base_sha256"), line("secrets").alias("spans"))

@@ -1,5 +1,6 @@
 """Secrets by pattern equal the plain patterns; the field finds others like them."""
 
+import hashlib
 import random
 import re
 
@@ -56,3 +57,14 @@ def test_nothing_to_learn_from(spark, odd_docs):
     assert secrets.fit([]) is None
     assert secrets.fit_on_sample(odd_docs.limit(0)) is None
     assert secrets.find_secrets(odd_docs.limit(0), None).count() == 0
+
+
+def test_report(spark, tmp_path):
+    made = texts(random.Random(8), 50)
+    spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in secrets.document_secrets(spark, str(tmp_path)).collect():
+        spans = expected(made[r["doc_id"]])
+        assert [r["n_assign"], r["n_access"], r["n_hex"]] == [sum(k == i for _, k, _ in spans) for i in range(3)]
+        line = ",".join(f"{RULES[k][0]}:{a}:{b}" for a, k, b in spans)
+        assert r["base_sha256"] == hashlib.sha256(line.encode()).hexdigest()
+        assert set(line.split(",")) <= set(r["spans"].split(","))
