@@ -49,17 +49,17 @@ def capture_key(url: str | None) -> str:
     return f"{host}{f':{port}' if port else ''}){parts.path or '/'}{f'?{parts.query}' if parts.query else ''}"
 
 
-def _record(page_id, url, payload: bytes, digest: str, refers_to, captured: str) -> bytes:
+def _record(page_id, url, digest: str, size: int, payload: bytes | None, refers_to, captured: str) -> bytes:
+    """A gzip member: a response if there is a payload, else a revisit of another record."""
     name = lambda i: f"<urn:page:{'none' if i is None else i}>"
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    revisit = refers_to is not None
-    block = http if revisit else http + payload
-    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {name(page_id)}",
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % size
+    block = http + (payload or b"")
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if payload is None else 'response'}", f"WARC-Record-ID: {name(page_id)}",
             f"WARC-Date: {captured}", f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http;msgtype=response",
             f"Content-Length: {len(block)}"]
     if url:
         head.insert(3, "WARC-Target-URI: " + quote(url, safe="%/:=&?~#+!$,;'@()*[]"))
-    if revisit:
+    if payload is None:
         head += [f"WARC-Refers-To: {name(refers_to)}", f"WARC-Profile: {PROFILE}"]
     return zlib_member("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
 
@@ -80,11 +80,26 @@ def parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
     return fields, payload
 
 
+def _responses(captured: str):
+    """Compress first: what is shuffled from here on is the finished record."""
+    def run(batches):
+        for piece in (p for b in batches for p in slices(b, 2)):
+            ids, urls, texts, digests = (c.to_pylist() for c in piece.columns)
+            payloads = [t.encode() for t in texts]
+            records = [_record(i, u, d, len(p), p, None, captured) for i, u, d, p in zip(ids, urls, digests, payloads)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([capture_key(u) for u in urls], pa.string()), *piece.select(["page_id", "url", "digest"]).columns,
+                 pa.array([len(p) for p in payloads], pa.int64()), pa.array(records, pa.binary())],
+                ["key", "page_id", "url", "digest", "size", "record"])
+
+    return run
+
+
 def _write(folder: str, captured: str):
     def run(batches):
         from pyspark import TaskContext
 
-        rows = (r for b in batches for p in slices(b, 3) for r in p.to_pylist())
+        rows = (r for b in batches for r in b.to_pylist())
         row = next(rows, None)
         if row is None:
             return
@@ -92,8 +107,7 @@ def _write(folder: str, captured: str):
         directory, lines, at, index_at, block_at = [], [], 0, 0, 0
         with new_file(f"{folder}/{name}.warc.gz") as archive, new_file(f"{folder}/{name}.index") as index:
             while row is not None:
-                payload = (row["html"] or "").encode()
-                record = _record(row["page_id"], row["url"], payload, row["digest"], row["refers_to"], captured)
+                record = row["record"] or _record(row["page_id"], row["url"], row["digest"], row["size"], None, row["refers_to"], captured)
                 archive.write(record)
                 lines.append(f"{row['key']}\t{'' if row['page_id'] is None else row['page_id']}\t{name}.warc.gz\t{at}\t{len(record)}")
                 at += len(record)
@@ -117,13 +131,13 @@ def write_archives(pages: DataFrame, folder: str, captured: str = "1970-01-01T00
     smallest page_id is a response and the others revisit it; pages that repeat
     that page_id, and pages without one, are responses too. Null html is an empty
     payload. Other columns are ignored."""
-    key = F.udf(capture_key, "string", useArrow=True)
-    pages = pages.select("page_id", F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    pages = pages.withColumn("digest", F.sha2("html", 256))
+    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
+                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
     first = (pages.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest")
              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    pages = pages.join(first, "digest", "left").select(
-        key("url").alias("key"), "page_id", "url", "html", "digest", F.expr("if(first < page_id, first, null)").alias("refers_to"))
+    pages = pages.mapInArrow(_responses(captured), "key string, page_id long, url string, digest string, size long, record binary")
+    pages = pages.join(first, "digest", "left").withColumn("refers_to", F.expr("if(first < page_id, first, null)")).select(
+        "key", "page_id", "url", "digest", "size", F.expr("if(refers_to is null, record, null)").alias("record"), "refers_to")
     order = ["key", "page_id", "digest"]
     pages.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _write(folder, captured), "first_key string, file string, offset long, length long, records long").write.parquet(f"{folder}/directory")
