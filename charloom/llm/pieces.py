@@ -1,13 +1,15 @@
 """Texts cut into pieces that a byte-pair tokenizer encodes independently.
 
-Pre-tokenizers begin a new word at a space that a visible character follows, so
-the ids of a text are those of its pieces, joined. Each distinct piece is encoded
-once and its ids are looked up wherever it stands.
+Pre-tokenizers begin a new word at a space that a visible character follows, and
+at punctuation behind a letter or digit, so the ids of a text are those of its
+pieces, joined. Each distinct piece is encoded once and its ids are looked up
+wherever it stands.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +22,29 @@ _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = True
 _VISIBLE[[*range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
 _VISIBLE[ord("<")] = False
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+#: Punctuation that neither special tokens nor contractions hold.
+_MARK = np.zeros(256, bool)
+_MARK[list(b".,;:!?)")] = True
 
 
 class Pieces(Words):
-    """The pieces of some texts: each text's bytes, cut before separating spaces."""
+    """The pieces of some texts: each text's bytes, cut before separating spaces
+    and before punctuation that ends a word."""
 
     def __init__(self, texts: pa.Array):
         self.n_rows = len(texts)
         self.data, offsets = text_bytes(texts)
         cut = np.zeros(len(self.data) + 1, bool)
         cut[offsets] = True
-        cut[:-2] |= (self.data[:-1] == 32) & _VISIBLE[self.data[1:]] if len(self.data) > 1 else False
+        data = self.data
+        if len(data) > 2:
+            cut[:-2] |= (data[:-1] == 32) & _VISIBLE[data[1:]]
+            # Letters from U+00C0 to U+00FF, without the two signs among them.
+            latin = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+            letter = _LETTER[data[1:-1]] | latin[:-1]
+            cut[2:-1] |= letter & _MARK[data[2:]]
         edges = np.flatnonzero(cut)
         self.start, self.end = (edges[:-1], edges[1:]) if len(self.data) else (edges[:0], edges[:0])
         self.row = np.searchsorted(offsets, self.start, side="right") - 1
@@ -67,7 +81,7 @@ def join_ids(ids: np.ndarray, offsets: np.ndarray, same: np.ndarray) -> tuple[np
 class PieceEncoder:
     """Encodes texts, remembering up to `remember` distinct pieces between calls."""
 
-    def __init__(self, path: str, remember: int = 500_000):
+    def __init__(self, path: str, remember: int = 800_000):
         self.tokenizer, self.remember = load_tokenizer(path), remember
         self.known: dict[int, np.ndarray] = {}
 
@@ -85,3 +99,9 @@ class PieceEncoder:
         flat = np.concatenate(own) if own else np.empty(0, np.uint32)
         ids, sizes = join_ids(flat, np.cumsum([0, *map(len, own)]), same)
         return ids, np.bincount(pieces.row, sizes, minlength=len(texts)).astype(np.int64)
+
+
+@lru_cache(1)
+def worker_encoder(path: str) -> PieceEncoder:
+    """One encoder per Python worker: later tasks know the pieces of earlier ones."""
+    return PieceEncoder(path)

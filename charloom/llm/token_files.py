@@ -1,16 +1,17 @@
 """Binary files of token ids, in ascending document order.
 
-Ids are replaced by their rank in the corpus's frequency order, so that common
-ones are small. Each rank takes one to four bytes; a control byte holds the byte
-counts of four ranks, two bits each, and all control bytes of a block stand
-before its data. A reader looks the counts up in a table of 256 rows and gathers
-all ranks of a block at once.
-
-A folder holds `ranks` (ids in rank order, little-endian uint32) and one
-`part-NNNNN.ids` file per task. A file is a row of blocks:
-
-    uint32 documents, ranks, data bytes
-    int64 doc_id, uint32 id count   of each document (NO_ID for a null doc_id)
+In each segment of some million ids, ids are replaced by their rank in the
+segment's frequency order, so that common ones are small. Each rank takes one to
+four bytes; a control byte holds the byte counts of four ranks, two bits each, and
+all control bytes stand before the data. A reader looks the counts up in a table
+of 256 rows and gathers all ranks of a segment at once.
+
+A folder holds one `part-NNNNN.ids` file per task and the table `files`. A file is
+a row of segments, all numbers little-endian:
+
+    uint32 documents, ids, distinct ids, data bytes
+    int64 doc_id (NO_ID for null), then uint32 id count, of each document
+    uint32 distinct ids in rank order
     control bytes, data bytes
 """
 
@@ -23,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from charloom.llm.pieces import PieceEncoder
+from charloom.llm.pieces import worker_encoder
 from charloom.llm.shared_files import new_file, open_stream
 from charloom.llm.texts import slices
 from charloom.session import new_scratch_dir
 from charloom.sources.tables import read_table
 
 NO_ID = -(1 << 63)
+#: A segment ends with the text that takes it to so many ids.
+SEGMENT_IDS = 2_000_000
 #: Bytes of each of four ranks, by control byte.
 COUNTS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
@@ -55,48 +58,43 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out
 
 
-def _frequencies(tokenizer_file: str, end_id: int):
-    def run(batches):
-        encode, total = PieceEncoder(tokenizer_file), np.zeros(0, np.int64)
-        for batch in batches:
-            for piece in slices(batch, 0):
-                ids, _ = encode(piece.column(0))
-                n = np.bincount(ids, minlength=max(end_id + 1, len(total)))
-                n[end_id] += piece.num_rows
-                n[:len(total)] += total
-                total = n
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
-
-    return run
+def _segment(names: list, sizes: list, ids: list, end_id: int) -> tuple[list[bytes], int]:
+    sizes = np.concatenate(sizes)
+    ids = np.insert(np.concatenate(ids), np.cumsum(sizes), end_id)
+    times = np.bincount(ids)
+    order = np.flatnonzero(times)
+    order = order[np.argsort(-times[order], kind="stable")]
+    rank = np.empty(len(times), np.uint32)
+    rank[order] = np.arange(len(order))
+    control, data = encode_ranks(rank[ids])
+    return [struct.pack("<IIII", len(sizes), len(ids), len(order), len(data)), np.concatenate(names).astype("<i8").tobytes(),
+            (sizes + 1).astype("<u4").tobytes(), order.astype("<u4").tobytes(), control, data], len(ids)
 
 
-def _write(folder: str, tokenizer_file: str, end_id: int, ranks):
+def _write(folder: str, tokenizer_file: str, end_id: int):
     def run(batches):
         from pyspark import TaskContext
 
         number = TaskContext.get().partitionId()
-        encode, documents, total = None, 0, 0
-        name = f"part-{number:05d}.ids"
         pieces = (p for b in batches for p in slices(b, 1))
         piece = next(pieces, None)
         if piece is None:
             return
-        rank = ranks.value
-        encode = PieceEncoder(tokenizer_file)
+        encode, name = worker_encoder(tokenizer_file), f"part-{number:05d}.ids"
+        names, sizes, ids, documents, total = [], [], [], 0, 0
         with new_file(f"{folder}/{name}") as out:
             while piece is not None:
-                ids, sizes = encode(piece.column(1))
-                ids = np.insert(ids, np.cumsum(sizes), end_id)
-                control, data = encode_ranks(rank[ids])
-                out.write(struct.pack("<III", len(sizes), len(ids), len(data)))
-                out.write(np.asarray(piece.column(0).fill_null(NO_ID)).astype("<i8").tobytes())
-                out.write((sizes + 1).astype("<u4").tobytes())
-                out.write(control)
-                out.write(data)
-                documents += len(sizes)
-                total += len(ids)
+                own, n = encode(piece.column(1))
+                names.append(np.asarray(piece.column(0).fill_null(NO_ID)))
+                sizes.append(n)
+                ids.append(own)
+                documents += len(n)
                 piece = next(pieces, None)
+                if piece is None or sum(map(len, ids)) >= SEGMENT_IDS:
+                    parts, n_ids = _segment(names, sizes, ids, end_id)
+                    for part in parts:
+                        out.write(part)
+                    names, sizes, ids, total = [], [], [], total + n_ids
         yield pa.RecordBatch.from_pydict({"file": [name], "number": [number], "documents": [documents], "ids": [total]})
 
     return run
@@ -111,32 +109,23 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ignored. An empty table gives no files."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counted = docs.select("text").mapInArrow(_frequencies(tokenizer_file, end_id), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    order = np.array([r["id"] for r in sorted(counted.collect(), key=lambda r: (-r["n"], r["id"]))], np.uint32)  # at most the vocabulary
-    with new_file(f"{folder}/ranks") as out:
-        out.write(order.astype("<u4").tobytes())
-    ranks = np.zeros(int(order.max(initial=0)) + 1, np.uint32)
-    ranks[order] = np.arange(len(order))
     keys = [F.col("doc_id"), F.xxhash64("text")]
     files = docs.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
-        _write(folder, tokenizer_file, end_id, spark.sparkContext.broadcast(ranks)), "file string, number long, documents long, ids long")
+        _write(folder, tokenizer_file, end_id), "file string, number long, documents long, ids long")
     files.write.parquet(f"{folder}/files")
     return spark.read.parquet(f"{folder}/files")
 
 
 def _read(folder: str):
     def run(batches):
-        order = None
         for batch in batches:
             for file, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if order is None:
-                    with open_stream(f"{folder}/ranks") as source:
-                        order = np.frombuffer(source.read(), "<u4")
                 with open_stream(f"{folder}/{file}") as source:
-                    while head := source.read(12):
-                        documents, n, size = struct.unpack("<III", head)
+                    while head := source.read(16):
+                        documents, n, distinct, size = struct.unpack("<IIII", head)
                         ids = np.frombuffer(source.read(8 * documents), "<i8")
                         sizes = np.frombuffer(source.read(4 * documents), "<u4").astype(np.int64)
+                        order = np.frombuffer(source.read(4 * distinct), "<u4")
                         control = source.read(-(-n // 4))
                         values = order[decode_ranks(control, source.read(size), n)].astype("<u4")
                         ends = np.append(0, np.cumsum(sizes))
