@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from charloom.llm.pieces import Pieces, join_ids, load_tokenizer
-from charloom.llm.texts import slices
+from charloom.llm.texts import slices, text_bytes
 from charloom.sources.tables import read_table
 
 #: Words that a task numbers at once.
-CHUNK_WORDS = 800_000
+CHUNK_WORDS = 1_500_000
 
 
 class _Chunk:
@@ -71,13 +71,21 @@ def _distinct_words(bits: int):
             full = np.flatnonzero(np.diff(cut))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(full.astype(np.int32)), pa.array(np.full(len(full), name)),
-                 pa.array([words.slice(cut[i], cut[i + 1] - cut[i]) for i in full], pa.list_(pa.string())),
+                 *_packed(words, cut[full], cut[full + 1]),
                  pa.array([number[cut[i]:cut[i + 1]].tobytes() for i in full], pa.binary())],
-                ["bucket", "chunk", "words", "numbers"])
+                ["bucket", "chunk", "words", "lengths", "numbers"])
 
     return run
 
 
+def _packed(words: pa.Array, begin: np.ndarray, end: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Ranges of words as joined bytes and their lengths: a row per word, or an array of strings, would take three times the room."""
+    data, offsets = text_bytes(words)
+    data, lengths = data.tobytes(), np.diff(offsets).astype(np.uint32)
+    return (pa.array([data[offsets[a]:offsets[b]] for a, b in zip(begin, end)], pa.binary()),
+            pa.array([lengths[a:b].tobytes() for a, b in zip(begin, end)], pa.binary()))
+
+
 def _positions(batches):
     for name, chunk in _chunks(batches):
         _, _, text = chunk.numbered()
@@ -91,13 +99,15 @@ def _positions(batches):
 def _encode_words(tokenizer_file: str):
     def run(table: pa.Table) -> pa.Table:
         """Of one hash range: encode each distinct word once, and give every chunk the ids of its words."""
-        column = table.column("words").combine_chunks()
-        words = column.values.slice(column.offsets[0].as_py(), column.offsets[-1].as_py() - column.offsets[0].as_py()).dictionary_encode()
+        lengths = [np.frombuffer(x.as_py(), np.uint32) for x in table.column("lengths")]
+        offsets = np.append(0, np.cumsum(np.concatenate(lengths), dtype=np.int64))
+        words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(b"".join(table.column("words").to_pylist())))
+        words = words.dictionary_encode()
         encoded = [e.ids for e in load_tokenizer(tokenizer_file).encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-        offsets = np.cumsum([0, *map(len, encoded)])
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, offsets[-1])
-        same, ends = np.asarray(words.indices), np.asarray(column.offsets) - column.offsets[0].as_py()
-        ids, sizes = zip(*(join_ids(flat, offsets, same[a:b]) for a, b in zip(ends[:-1], ends[1:])))
+        at = np.cumsum([0, *map(len, encoded)])
+        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, at[-1])
+        same, ends = np.asarray(words.indices), np.cumsum([0, *map(len, lengths)])
+        ids, sizes = zip(*(join_ids(flat, at, same[a:b]) for a, b in zip(ends[:-1], ends[1:])))
         return pa.table({"chunk": table.column("chunk"), "numbers": table.column("numbers"),
                          "ids": pa.array([x.tobytes() for x in ids], pa.binary()),
                          "sizes": pa.array([x.astype(np.uint32).tobytes() for x in sizes], pa.binary())})
@@ -137,7 +147,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep: list[str] | Non
     source = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept]).alias("kept"), F.col("text").cast("string"))
     bits = max(6, (2 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     words = source.mapInArrow(
-        _distinct_words(bits), "bucket int, chunk long, words array<string>, numbers binary")
+        _distinct_words(bits), "bucket int, chunk long, words binary, lengths binary, numbers binary")
     encoded = words.groupBy("bucket").applyInArrow(_encode_words(tokenizer_file), "chunk long, numbers binary, ids binary, sizes binary")
     kind = source.schema["kept"].dataType
     text = source.mapInArrow(_positions, T.StructType().add("chunk", "long").add("kept", T.ArrayType(kind)).add(
