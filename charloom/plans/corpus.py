@@ -104,7 +104,9 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     feed = read_table(spark, folder, "corpus_docs").select("doc_id", "updated_at", "ingested_at", "op")
     rows = feed.dropDuplicates(["doc_id", "updated_at", "ingested_at"])
     lag_h = (F.unix_micros("ingested_at") - F.unix_micros("updated_at")) / F.lit(3.6e9)
-    return rows.groupBy(F.to_date("updated_at").alias("day")).agg(
+    # Days since the epoch, so that the session's time zone doesn't matter.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("updated_at") / F.lit(86_400_000_000)).cast("int"))
+    return rows.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(F.when(lag_h > 24, 1).otherwise(0)).cast("bigint").alias("n_late"),
         F.max(lag_h).alias("max_lag_hours"),
         F.sum(F.when(F.col("op") == "delete", 1).otherwise(0)).cast("bigint").alias("n_deletes"))

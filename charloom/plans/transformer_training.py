@@ -278,8 +278,8 @@ def train_char_transformer(spark: SparkSession, folder: str, out_dir: str | None
             _save_state(spark, out_dir, run_id, step, w, opt, names, steps,
                         (run_id, step, losses.get("train"), losses.get("val")))
             steps = []
-            line = (f"step {step:5d} | train loss {losses.get('train', float('nan')):.3f} | "
-                    f"val loss {losses.get('val', float('nan')):.3f}")
+            line = ", ".join(f"{k}={v}" for k, v in (("run_id", run_id), ("step", step), ("train_loss", losses.get("train")),
+                                                     ("val_loss", losses.get("val"))))
             log.info(line)
             if verbose:
                 print(line, flush=True)

@@ -128,9 +128,9 @@ def read_text_corpus(folder_log: DataFrame) -> DataFrame:
     files = current_files(folder_log.select("path", "modification_time", "content"))
     files = files.where(is_text_file(F.col("path")))
     err = F.raise_error(F.concat(F.lit("invalid UTF-8 in "), F.col("path")))
-    text = F.when(F.is_valid_utf8(F.col("content")), F.decode(F.col("content"), "UTF-8")).otherwise(
-        err.cast("string"))
-    return files.select("path", normalize_newlines(text).alias("text"))
+    # In a filter, the check also runs when the text isn't read.
+    files = files.where(F.when(F.is_valid_utf8(F.col("content")), F.lit(True)).otherwise(err.cast("boolean")))
+    return files.select("path", normalize_newlines(F.decode(F.col("content"), "UTF-8")).alias("text"))
 
 
 def shard_compression_report(folder_log: DataFrame) -> DataFrame:
