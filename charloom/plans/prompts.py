@@ -49,7 +49,7 @@ def next_token_probs_counts(spark: SparkSession, folder: str) -> DataFrame:
     model, checked = _count_model_and_requests(spark, folder)
     ok = checked.where(F.col("prompt").isNotNull() & (F.col("prompt") != "")
                        & ~gen.has_unknown_char(F.col("prompt"), model.vocab))
-    return gen.next_token_probs_counts(ok, model.log_probs(), model.vocab)
+    return gen.next_token_probs_counts(ok, model.broadcast(), model.vocab)
 
 
 def sample_next_token(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -70,7 +70,7 @@ def generate_completions_counts(spark: SparkSession, folder: str, seed: int = DE
     checked = checked.persist()
     checked.where(~F.col("accepted")).select("request_id", "reason").write.mode("overwrite").parquet(
         f"{out_dir}/rejected")
-    out = gen.generate_with_counts(checked.where("accepted"), model.weights(), model.vocab, seed)
+    out = gen.generate_with_counts(checked.where("accepted"), model.broadcast(), model.vocab, seed)
     out.write.mode("overwrite").parquet(f"{out_dir}/completions")
     return spark.read.parquet(f"{out_dir}/completions")
 

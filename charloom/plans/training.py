@@ -191,7 +191,7 @@ def select_alpha_by_val_loss(spark: SparkSession, folder: str, alphas=ALPHAS) ->
     return out.withColumn("best", F.row_number().over(w) == 1)
 
 
-def _sampled_task(logp, vocab_cps, block, rate, seed):
+def _sampled_task(table, vocab_cps, block, rate, seed):
     def run(batches):
         best = None
         for batch in batches:
@@ -207,11 +207,11 @@ def _sampled_task(logp, vocab_cps, block, rate, seed):
             if best is None or u[i] < best[0]:
                 g = coff[:-1][row[i]] + start[i]
                 x, y = kernels.gather_windows(ids, np.array([g]), block)
-                best = (float(u[i]), float(-logp[x, y].sum()))
+                best = (float(u[i]), float(table.value.nll(x, y).sum()))
             if keep.any():
                 g = coff[:-1][row[keep]] + start[keep]
                 x, y = kernels.gather_windows(ids, g, block)
-                nll = -logp[x, y].sum(axis=1)
+                nll = table.value.nll(x, y).sum(axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.ones(len(nll), bool)), pa.array(np.zeros(len(nll))), pa.array(nll)],
                     ["kept", "u", "nll_sum"])
@@ -224,18 +224,18 @@ def _sampled_task(logp, vocab_cps, block, rate, seed):
 def sampled_window_loss(spark: SparkSession, folder: str, rate: float = 0.05, seed: int = DEFAULT_SEED,
                         block: int = BLOCK_SIZE) -> DataFrame:
     """n_windows, loss: val loss of the count model over val tiled windows
-    each kept with probability `rate` (at least one). Only kept windows are
-    scored."""
+    each kept with probability `rate` (at least one, if there is any). Only
+    kept windows are scored; without windows the loss is null."""
     corpus = prepared_corpus(spark, folder)
     model = _train_model(corpus)
     val = corpus.docs.where(F.col("split") == "val").select("doc_id", "text")
-    scored = val.mapInArrow(_sampled_task(model.log_probs(), corpus.vocab.code_points, block, rate, seed),
+    scored = val.mapInArrow(_sampled_task(model.broadcast(), corpus.vocab.code_points, block, rate, seed),
                             "kept boolean, u double, nll_sum double")
     agg = scored.agg(F.sum(F.when(F.col("kept"), 1).otherwise(0)).alias("nk"),
                      F.sum(F.when(F.col("kept"), F.col("nll_sum"))).alias("sk"),
                      F.min_by(F.col("nll_sum"), F.when(~F.col("kept"), F.col("u"))).alias("fallback"))
     nk = F.col("nk")
-    return agg.select(F.when(nk > 0, nk).otherwise(F.lit(1)).cast("bigint").alias("n_windows"),
+    return agg.select(F.when(nk > 0, nk).otherwise(F.col("fallback").isNotNull().cast("int")).cast("bigint").alias("n_windows"),
                       F.when(nk > 0, F.col("sk") / (nk * block)).otherwise(F.col("fallback") / block).alias("loss"))
 
 
@@ -281,12 +281,12 @@ def draw_random_batches(spark: SparkSession, folder: str, out_dir: str | None =
     return storage.read_batches(spark, f"{out_dir}/batches")
 
 
-def _score_batches_task(logp):
+def _score_batches_task(table):
     def run(batches):
         for batch in batches:
             xs = batch.column("x").to_pylist()
             ys = batch.column("y").to_pylist()
-            tot = [float(-logp[np.array(x), np.array(y)].sum()) for x, y in zip(xs, ys)]
+            tot = [float(table.value.nll(np.array(x), np.array(y)).sum()) for x, y in zip(xs, ys)]
             cnt = [int(np.array(x).size) for x in xs]
             yield pa.RecordBatch.from_arrays([batch.column("split"), pa.array(tot), pa.array(cnt, pa.int64())],
                                              ["split", "nll_sum", "n_tokens"])
@@ -300,5 +300,5 @@ def estimate_loss_counts(spark: SparkSession, folder: str, n: int = EVAL_BATCHES
     model = _train_model(corpus)
     batches = draw_batches(corpus, corpus.vocab, n, seed=seed)
     scored = batches.select("split", "x", "y").mapInArrow(
-        _score_batches_task(model.log_probs()), "split string, nll_sum double, n_tokens bigint")
+        _score_batches_task(model.broadcast()), "split string, nll_sum double, n_tokens bigint")
     return _mean_loss(scored, ["split"])
