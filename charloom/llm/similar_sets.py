@@ -242,7 +242,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     named = rows.select("doc_id", "n_shingles", "set_key").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_key").alias("root"))
     first = named.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return named.join(first.drop("n"), "root", "left").select(
+    # Written first: Spark splits the rows of a very large group over tasks only in a join of plainly shuffled tables.
+    first.drop("n").write.parquet(f"{folder}/first")
+    return named.join(spark.read.parquet(f"{folder}/first"), "root", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
