@@ -71,11 +71,38 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def runs(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Indices of ranges that begin at `begin` and have `sizes` elements, joined."""
+    ends = np.cumsum(sizes)
+    return np.repeat(begin - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def join_ids(ids: np.ndarray, offsets: np.ndarray, same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of pieces in order, given those of distinct pieces (flat, with offsets), and how many each piece has."""
     sizes = np.diff(offsets)[same]
-    ends = np.cumsum(sizes)
-    return ids[np.repeat(offsets[same] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
+    return ids[runs(offsets[same], sizes)], sizes
+
+
+#: Pieces that one call of the tokenizer encodes.
+GROUP = 64
+
+
+def encode_pieces(tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each piece by itself, joined, and how many each piece has.
+
+    A call costs more than the encoding of a short word, so pieces are encoded in
+    groups. Between them stands a special token, at which the tokenizer parts a text
+    before anything else; its id then marks where each piece ends."""
+    marks = [(i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items()
+             if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)]
+    if not marks or any(marks[0][1] in p for p in pieces):
+        each = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.array([i for ids in each for i in ids], np.uint32), np.array([len(ids) for ids in each], np.int64)
+    end, mark = marks[0]
+    groups = [mark.join([*pieces[i:i + GROUP], ""]) for i in range(0, len(pieces), GROUP)]
+    ids = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(groups, add_special_tokens=False)]
+    ids = np.concatenate([np.empty(0, np.uint32), *ids])
+    return ids[ids != end], np.diff(np.flatnonzero(ids == end), prepend=-1) - 1
 
 
 class PieceEncoder:
@@ -83,22 +110,30 @@ class PieceEncoder:
 
     def __init__(self, path: str, remember: int = 800_000):
         self.tokenizer, self.remember = load_tokenizer(path), remember
-        self.known: dict[int, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known pieces: sorted hashes, and where in `ids` each one's ids begin and how many they are."""
+        self.keys, self.ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.begin, self.size = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, joined, and how many each text has."""
         pieces = Pieces(texts)
         first, same = pieces.distinct()
-        if len(self.known) > self.remember:
-            self.known = {}
-        keys = pieces.hash[first].tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        for i, e in zip(new, self.tokenizer.encode_batch_fast(pieces.strings(first[new]), add_special_tokens=False)):
-            self.known[keys[i]] = np.array(e.ids, np.uint32)
-        own = [self.known[k] for k in keys]
-        flat = np.concatenate(own) if own else np.empty(0, np.uint32)
-        ids, sizes = join_ids(flat, np.cumsum([0, *map(len, own)]), same)
-        return ids, np.bincount(pieces.row, sizes, minlength=len(texts)).astype(np.int64)
+        if len(self.keys) > self.remember:
+            self._forget()
+        keys = pieces.hash[first]
+        at = np.searchsorted(self.keys, keys)
+        new = np.flatnonzero(np.searchsorted(self.keys, keys, side="right") == at)
+        ids, size = encode_pieces(self.tokenizer, pieces.strings(first[new]))
+        begin = len(self.ids) + np.cumsum(size) - size
+        self.ids = np.concatenate([self.ids, ids])
+        self.keys, self.begin, self.size = (
+            np.insert(old, at[new], add) for old, add in ((self.keys, keys[new]), (self.begin, begin), (self.size, size)))
+        found = np.searchsorted(self.keys, keys)[same]
+        sizes = self.size[found]
+        return self.ids[runs(self.begin[found], sizes)], np.bincount(pieces.row, sizes, minlength=len(texts)).astype(np.int64)
 
 
 @lru_cache(1)

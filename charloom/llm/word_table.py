@@ -17,124 +17,127 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from charloom.llm.pieces import Pieces, join_ids, load_tokenizer
+from charloom.llm.pieces import Pieces, encode_pieces, join_ids, load_tokenizer, runs
 from charloom.llm.texts import slices, text_bytes
 from charloom.sources.tables import read_table
 
-#: Words that a task numbers at once.
-CHUNK_WORDS = 1_500_000
+#: Words that a task numbers at once. A larger chunk repeats fewer distinct words in
+#: the shuffle; this one takes about 100 MB of a task's memory.
+CHUNK_WORDS = 2_000_000
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed with bytes of one weight together."""
+    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 class _Chunk:
+    """Some documents' words: either the distinct ones of each slice, or the text as hashes."""
+
     def __init__(self):
         self.kept, self.counts, self.hashes, self.firsts, self.words, self.size = [], [], [], [], [], 0
 
-    def add(self, piece: pa.RecordBatch) -> None:
+    def add(self, piece: pa.RecordBatch, distinct: bool) -> None:
         words = Pieces(piece.column(1))
-        first, _ = words.distinct()
-        self.kept.append(piece.column(0))
-        self.counts.append(words.counts())
-        self.hashes.append(words.hash)
-        self.firsts.append(words.hash[first])
-        self.words.append(pa.array(words.strings(first), pa.string()))
         self.size += len(words.hash)
-
-    def numbered(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct hashes, each one's number (frequent words have small ones), and the text as numbers."""
+        if distinct:
+            first, _ = words.distinct()
+            self.firsts.append(words.hash[first])
+            self.words.append(pa.array(words.strings(first), pa.string()))
+        else:
+            self.kept.append(piece.column(0))
+            self.counts.append(words.counts())
+            self.hashes.append(words.hash)
+
+    def numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each distinct word, in the order of their hashes (frequent words have small ones), and the text as numbers."""
         known, same, times = np.unique(np.concatenate(self.hashes), return_inverse=True, return_counts=True)
         number = np.empty(len(known), np.uint32)
         number[np.argsort(-times, kind="stable")] = np.arange(len(known))
-        return known, number, number[same]
+        return number, number[same]
 
 
-def _chunks(batches):
+def _chunks(batches, distinct: bool):
     from pyspark import TaskContext
 
-    number, chunk = TaskContext.get().partitionId() << 32, _Chunk()
+    number, chunk, empty = TaskContext.get().partitionId() << 32, _Chunk(), True
     for batch in batches:
         for piece in slices(batch, 1):
-            chunk.add(piece)
+            chunk.add(piece, distinct)
+            empty = False
             if chunk.size >= CHUNK_WORDS:
                 yield number, chunk
-                number, chunk = number + 1, _Chunk()
-    if chunk.kept:
+                number, chunk, empty = number + 1, _Chunk(), True
+    if not empty:
         yield number, chunk
 
 
 def _distinct_words(bits: int):
+    """Each chunk's distinct words in the order of their hashes, a row for each hash range."""
     def run(batches):
-        for name, chunk in _chunks(batches):
-            known, number, _ = chunk.numbered()
+        for name, chunk in _chunks(batches, True):
             hashes, at = np.unique(np.concatenate(chunk.firsts), return_index=True)
-            words = pa.concat_arrays(chunk.words).take(pa.array(at))
+            data, offsets = text_bytes(pa.concat_arrays(chunk.words).take(pa.array(at)))
+            data, lengths = data.tobytes(), np.diff(offsets)
             cut = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
             full = np.flatnonzero(np.diff(cut))
+            ranges = list(zip(cut[full], cut[full + 1]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(full.astype(np.int32)), pa.array(np.full(len(full), name)),
-                 *_packed(words, cut[full], cut[full + 1]),
-                 pa.array([number[cut[i]:cut[i + 1]].tobytes() for i in full], pa.binary())],
-                ["bucket", "chunk", "words", "lengths", "numbers"])
+                 pa.array([pa.compress(data[offsets[a]:offsets[b]], "zstd", asbytes=True) for a, b in ranges], pa.binary()),
+                 pa.array([_pack(lengths[a:b]) for a, b in ranges], pa.binary())],
+                ["bucket", "chunk", "words", "lengths"])
 
     return run
 
 
-def _packed(words: pa.Array, begin: np.ndarray, end: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Ranges of words as joined bytes and their lengths: a row per word, or an array of strings, would take three times the room."""
-    data, offsets = text_bytes(words)
-    data, lengths = data.tobytes(), np.diff(offsets).astype(np.uint32)
-    return (pa.array([data[offsets[a]:offsets[b]] for a, b in zip(begin, end)], pa.binary()),
-            pa.array([lengths[a:b].tobytes() for a, b in zip(begin, end)], pa.binary()))
-
-
 def _positions(batches):
-    for name, chunk in _chunks(batches):
-        _, _, text = chunk.numbered()
-        planes = text.view(np.uint8).reshape(-1, 4).T.tobytes()  # bytes of one weight together: they compress
+    for name, chunk in _chunks(batches, False):
+        number, text = chunk.numbered()
         yield pa.RecordBatch.from_arrays(
             [pa.array([name]), pa.ListArray.from_arrays([0, sum(map(len, chunk.kept))], pa.concat_arrays(chunk.kept)),
-             pa.array([np.concatenate(chunk.counts)], pa.list_(pa.int64())), pa.array([planes], pa.binary())],
-            ["chunk", "kept", "counts", "planes"])
+             pa.array([np.concatenate(chunk.counts)], pa.list_(pa.int64())), pa.array([_pack(number)], pa.binary()),
+             pa.array([_pack(text)], pa.binary())],
+            ["chunk", "kept", "counts", "numbers", "text"])
 
 
 def _encode_words(tokenizer_file: str):
     def run(table: pa.Table) -> pa.Table:
         """Of one hash range: encode each distinct word once, and give every chunk the ids of its words."""
-        lengths = [np.frombuffer(x.as_py(), np.uint32) for x in table.column("lengths")]
+        lengths = [_unpack(x.as_py()) for x in table.column("lengths")]
         offsets = np.append(0, np.cumsum(np.concatenate(lengths), dtype=np.int64))
-        words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(b"".join(table.column("words").to_pylist())))
-        words = words.dictionary_encode()
-        encoded = [e.ids for e in load_tokenizer(tokenizer_file).encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-        at = np.cumsum([0, *map(len, encoded)])
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, at[-1])
-        same, ends = np.asarray(words.indices), np.cumsum([0, *map(len, lengths)])
+        ends = np.cumsum([0, *map(len, lengths)])
+        data = b"".join(pa.decompress(x.as_py(), int(n.sum()), "zstd", asbytes=True) for x, n in zip(table.column("words"), lengths))
+        words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+        flat, sizes = encode_pieces(load_tokenizer(tokenizer_file), words.dictionary.to_pylist())
+        at, same = np.append(0, np.cumsum(sizes)), np.asarray(words.indices)
         ids, sizes = zip(*(join_ids(flat, at, same[a:b]) for a, b in zip(ends[:-1], ends[1:])))
-        return pa.table({"chunk": table.column("chunk"), "numbers": table.column("numbers"),
-                         "ids": pa.array([x.tobytes() for x in ids], pa.binary()),
-                         "sizes": pa.array([x.astype(np.uint32).tobytes() for x in sizes], pa.binary())})
+        return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"),
+                         "ids": pa.array(map(_pack, ids), pa.binary()), "sizes": pa.array(map(_pack, sizes), pa.binary())})
 
     return run
 
 
 def _join_positions(text: pa.Table, words: pa.Table) -> pa.Table:
     """Of one chunk: put each word's ids where the word stands."""
-    read = lambda c: np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in words.column(c)] or [np.empty(0, np.uint32)])
+    words = words.sort_by("bucket")  # hash ranges in order: all words in the order of their hashes
+    read = lambda c: np.concatenate([np.empty(0, np.uint32), *(_unpack(x.as_py()) for x in words.column(c))])
     kept = text.column("kept").combine_chunks().values
     counts = np.asarray(text.column("counts").combine_chunks().values)
-    planes = np.frombuffer(text.column("planes")[0].as_py(), np.uint8)
-    at = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
-    number, sizes = read("numbers"), read("sizes").astype(np.int64)
+    order, sizes = np.argsort(_unpack(text.column("numbers")[0].as_py())), read("sizes").astype(np.int64)
     begin = np.cumsum(sizes) - sizes
-    order = np.argsort(number)
-    ids, lengths = join_ids(read("ids")[_runs(begin[order], sizes[order])], np.append(0, np.cumsum(sizes[order])), at)
+    at = _unpack(text.column("text")[0].as_py())
+    ids, lengths = join_ids(read("ids")[runs(begin[order], sizes[order])], np.append(0, np.cumsum(sizes[order])), at)
     ends = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))]
     return pa.table({"kept": kept, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))})
 
 
-def _runs(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    ends = np.cumsum(sizes)
-    return np.repeat(begin - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str, keep: list[str] | None = None) -> DataFrame:
     """Add `ids` (array<int>), the tokenizer's ids of each whole text.
 
@@ -147,11 +150,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep: list[str] | Non
     source = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept]).alias("kept"), F.col("text").cast("string"))
     bits = max(6, (2 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     words = source.mapInArrow(
-        _distinct_words(bits), "bucket int, chunk long, words binary, lengths binary, numbers binary")
-    encoded = words.groupBy("bucket").applyInArrow(_encode_words(tokenizer_file), "chunk long, numbers binary, ids binary, sizes binary")
+        _distinct_words(bits), "bucket int, chunk long, words binary, lengths binary")
+    encoded = words.groupBy("bucket").applyInArrow(_encode_words(tokenizer_file), "chunk long, bucket int, ids binary, sizes binary")
     kind = source.schema["kept"].dataType
     text = source.mapInArrow(_positions, T.StructType().add("chunk", "long").add("kept", T.ArrayType(kind)).add(
-        "counts", T.ArrayType(T.LongType())).add("planes", "binary"))
+        "counts", T.ArrayType(T.LongType())).add("numbers", "binary").add("text", "binary"))
     joined = text.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(
         _join_positions, T.StructType().add("kept", kind).add("ids", T.ArrayType(T.IntegerType())))
     return joined.select(*[F.col(f"kept.`{c}`") for c in kept], "ids")
