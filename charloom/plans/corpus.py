@@ -159,14 +159,19 @@ def decode_tokens(spark: SparkSession, folder: str, preview: int | None = None)
 
 
 def encode_text(spark: SparkSession, folder: str, vocab_path: str = "vocab/run_a.txt",
-                on_unknown: str = "drop") -> DataFrame:
+                on_unknown: str = "error") -> DataFrame:
     """doc_id, ids of current texts under a stored vocabulary; unknown
-    characters fail the job or are dropped."""
+    characters fail the job, or are dropped with on_unknown='drop'."""
     vocab = load_vocabulary(spark, folder, vocab_path)
     docs = current_corpus(spark, folder)
     return vocab_ops.encode_text(docs, vocab, on_unknown=on_unknown, keep=["doc_id"])
 
 
+def encode_known_text(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_id, ids of current texts, without the characters that the stored vocabulary lacks."""
+    return encode_text(spark, folder, on_unknown="drop")
+
+
 def encoding_roundtrip_check(spark: SparkSession, folder: str, vocab_path: str = "vocab/run_a.txt") -> DataFrame:
     """doc_id, n_chars, n_unknown, roundtrip_ok: each text encoded (unknown
     characters dropped) and decoded again must give the text back."""

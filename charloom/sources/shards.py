@@ -58,7 +58,7 @@ def decode_shard(content: bytes | None) -> tuple[str, str | None, int | None, st
     newlines. Returns (status, reason, decompressed bytes, text); status is
     'ok', 'bad_xz' (empty, truncated or not xz) or 'bad_utf8'."""
     if not content:
-        return "bad_xz", "empty file", None, None
+        return "bad_xz", "no such file" if content is None else "empty file", None, None
     try:
         raw = lzma.decompress(content, format=lzma.FORMAT_XZ)
     except (lzma.LZMAError, EOFError) as exc:
@@ -101,23 +101,24 @@ def decode_shards(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def require_ok(decoded: DataFrame, what: str = "shard") -> DataFrame:
-    """Fail the query naming a path when any file did not decode."""
+    """path, text; fails the query, naming a path, when any file did not decode."""
     err = F.raise_error(F.concat(F.lit(f"cannot read {what} "), F.col("path"), F.lit(": "),
                                  F.coalesce(F.col("reason"), F.col("status"))))
-    return decoded.select("path", F.when(F.col("status") == "ok", F.col("text"))
-                          .otherwise(err.cast("string")).alias("text"))
+    # In a filter, the check also runs when the text isn't read.
+    return decoded.where(F.when(F.col("status") == "ok", F.lit(True)).otherwise(err.cast("boolean"))).select("path", "text")
 
 
 def read_xz_corpus(folder_log: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """Whole-file documents (path, text) of the listed shards, or of `paths`.
 
     Strict: a truncated, empty, non-xz or non-UTF-8 file fails the query
-    naming its path."""
-    files = current_files(folder_log.select("path", "modification_time", "content"))
-    files = files.where(is_shard(F.col("path")))
-    if paths is not None:
-        files = files.where(F.col("path").isin(list(paths)))
-    return require_ok(decode_shards(files))
+    naming its path, and so does a path that isn't listed."""
+    listed = folder_log.where(is_shard(F.col("path"))).select("path", "modification_time", "content")
+    if paths is None:
+        return require_ok(decode_shards(current_files(listed)))
+    wanted = folder_log.sparkSession.createDataFrame([(p,) for p in sorted(set(paths))], "path string")
+    files = current_files(listed.join(F.broadcast(wanted), "path", "left_semi"))
+    return require_ok(decode_shards(wanted.join(files, "path", "left")))
 
 
 def read_text_corpus(folder_log: DataFrame) -> DataFrame:
@@ -147,31 +148,16 @@ def shard_compression_report(folder_log: DataFrame) -> DataFrame:
 
 def _clean_task(batches):
     for batch in batches:
-        paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
         texts = [None if c is None else c.decode("utf-8", errors="ignore").replace("\r", "") for c in contents]
-        yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(texts, pa.string())],
-                                         ["path", "text"])
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(texts, pa.string())], ["path", "text"])
 
 
 def clean_bytes(files: DataFrame, content_col: str = "content") -> DataFrame:
     """(path, content) -> (path, text): decode UTF-8 dropping every byte that
     is not part of a valid sequence, keep a real U+FFFD and a BOM, then delete
-    every CR.
-
-    Rows whose bytes hold no encoded U+FFFD are decoded in the JVM
-    (make_valid_utf8 marks each bad sequence with U+FFFD, which is then
-    removed); the few rows with a real U+FFFD, which the JVM cannot tell from
-    a marker, are decoded in an Arrow task."""
-    src = files.select("path", F.col(content_col).alias("content"))
-    # Hex digits of U+FFFD's bytes; a match straddling two bytes only sends a
-    # row to the exact Python path, never the other way round.
-    has_marker = F.instr(F.hex(F.col("content")), F.lit("EFBFBD")) > 0
-    jvm = src.where(~has_marker | F.col("content").isNull()).select(
-        "path", F.translate(F.translate(F.make_valid_utf8(F.col("content").cast("string")), "\ufffd", ""),
-                            "\r", "").alias("text"))
-    py = src.where(has_marker).mapInArrow(_clean_task, "path string, text string")
-    return jvm.unionByName(py)
+    every CR."""
+    return files.select("path", F.col(content_col).alias("content")).mapInArrow(_clean_task, "path string, text string")
 
 
 def file_history(folder_log: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Each micro-batch keeps eligible arrivals (directly under landing/, ending
 '.xz', case-sensitive), drops repeated (path, modification_time) arrivals,
-keeps the newest arrival per path, decompresses and decodes it (strict UTF-8,
-universal newlines) and upserts (path, modification_time, status, reason,
-text) by path, newest modification_time winning. The corpus is the rows whose
+decompresses and decodes the others (strict UTF-8, universal newlines) and
+upserts (path, modification_time, status, reason, text) by path, newest
+modification_time winning. Every arrival that fails goes to the quarantine,
+also when a good one follows in the same micro-batch. The corpus is the rows whose
 newest arrival decoded; a path whose newest arrival failed is absent (an older
 good version is not kept) and its failure is in the quarantine log.
 """
@@ -31,10 +32,11 @@ class ShardIngest:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.where(shard_src.is_shard(F.col("path"))).select("path", "modification_time", "content")
-        newest = latest_by(arrivals, ["path"], ["modification_time"])
-        decoded = shard_src.decode_shards(newest, keep=["modification_time"]).persist()
+        arrivals = arrivals.dropDuplicates(["path", "modification_time"])
+        decoded = shard_src.decode_shards(arrivals, keep=["modification_time"]).persist()
         try:
-            self.corpus.upsert(decoded.select("path", "modification_time", "status", "reason", "text"), batch_id)
+            rows = decoded.select("path", "modification_time", "status", "reason", "text")
+            self.corpus.upsert(latest_by(rows, ["path"], ["modification_time"]), batch_id)
             self.quarantine.append(decoded.where(F.col("status") != "ok").select(
                 "path", "modification_time", "status", "reason"), batch_id)
         finally:

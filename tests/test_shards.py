@@ -50,17 +50,22 @@ def test_compression_report_matches_the_codecs(spark, sf001):
     assert {r.status for r in got.values()} >= {"ok", "bad_xz"}
 
 
-def test_read_xz_corpus_gives_whole_decoded_files(spark, sf001):
-    files = _current_files(sf001)
-    got = {r.path: r.text for r in shards.read_xz_corpus(spark, sf001).collect()}
-    want = {p: _decode(c)[2] for p, c in files.items() if _listed(p) and c and _decode(c)[0] == "ok"}
-    assert got == want
+def test_good_shards_are_read_whole_and_the_others_quarantined(spark, sf001, tmp_path):
+    files = {p: c for p, c in _current_files(sf001).items() if _listed(p)}
+    want = {p: _decode(c)[2] for p, c in files.items() if c and _decode(c)[0] == "ok"}
+    got = shards.read_good_shards(spark, sf001, str(tmp_path)).collect()
+    assert {r.path: r.text for r in got} == want and len(got) == len(want)
+    assert {r.path for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()} == files.keys() - want.keys()
+    some = sorted(want)[:2]
+    assert {r.path: r.text for r in shards.read_xz_corpus(spark, sf001, some).collect()} == {p: want[p] for p in some}
 
 
 def test_read_xz_corpus_fails_naming_a_bad_shard(spark, sf001):
     bad = sorted(p for p, c in _current_files(sf001).items() if _listed(p) and (not c or _decode(c)[0] != "ok"))
-    with pytest.raises(Exception, match="cannot read shard"):
-        shards.read_xz_corpus(spark, sf001, paths=bad[:1]).collect()
+    for paths in (bad[:1], ["landing/none.xz"], None):
+        for read in (lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("path").collect()):
+            with pytest.raises(Exception, match="cannot read shard"):
+                read(shards.read_xz_corpus(spark, sf001, paths))
 
 
 # Made-up byte strings: stray continuation bytes, a truncated sequence, an

@@ -3,9 +3,12 @@ restarts or replayed micro-batches that change nothing."""
 
 from __future__ import annotations
 
+import lzma
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from brute import current_docs
 from charloom.plans import prompts
@@ -80,3 +83,16 @@ def test_served_completions_equal_the_batch_job_and_survive_restart(spark, sf000
 def test_table_stream_reads_a_single_file_table(spark, sf0001):
     stream = table_stream(spark, sf0001, "prompt_requests")
     assert stream.isStreaming and "request_id" in stream.columns
+
+
+def test_quarantine_keeps_a_bad_arrival_that_a_good_one_follows(spark, tmp_path):
+    at = [datetime(2026, 3, day) for day in (1, 2, 3)]
+    good = lzma.compress(b"one\r\ntwo\n")
+    rows = [("landing/a.xz", at[0], b"not xz"), ("landing/a.xz", at[1], good), ("landing/b.xz", at[0], good), ("landing/b.xz", at[2], b"")]
+    arrivals = spark.createDataFrame(rows + rows[:1], "path string, modification_time timestamp, content binary")
+    for name, batches in (("once", [arrivals]), ("each", [arrivals.where(F.col("modification_time") == t) for t in reversed(at)])):
+        job = ingest.ShardIngest(str(tmp_path / name))
+        for i, batch in enumerate(batches):
+            job.handle(batch, i)
+        assert [(r.path, r.text) for r in job.current_corpus(spark).collect()] == [("landing/a.xz", "one\ntwo\n")]
+        assert sorted((r.path, r.modification_time) for r in job.quarantined(spark).collect()) == [("landing/a.xz", at[0]), ("landing/b.xz", at[2])]
