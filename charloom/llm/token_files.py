@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from charloom.llm.pieces import worker_encoder
-from charloom.llm.shared_files import new_file, open_stream
 from charloom.llm.texts import slices
 from charloom.session import new_scratch_dir
+from charloom.sources.plain_files import new_file, open_stream
 from charloom.sources.tables import read_table
 
 NO_ID = -(1 << 63)

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charloom.llm.shared_files import new_file, read_range
 from charloom.llm.texts import slices
 from charloom.session import new_scratch_dir
+from charloom.sources.plain_files import new_file, read_range
 from charloom.sources.tables import read_table
 
 #: Smaller payloads are always stored.
