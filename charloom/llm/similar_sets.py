@@ -96,7 +96,9 @@ def _packer(bits: int):
         begin = np.flatnonzero(first)
         times = np.diff(np.append(begin, len(gram)))
         own = np.repeat(times > 1, times)
-        out = [{"bucket": number % (1 << bits), "chunk": number, "keys": gram[own].astype("<u8").tobytes(), "docs": doc[own].tobytes(),
+        # By a hash: the chunk numbers of different tasks differ in their high bits only.
+        home = int(mix(np.array([number], np.uint64))[0] >> np.uint64(64 - bits))
+        out = [{"bucket": home, "chunk": number, "keys": gram[own].astype("<u8").tobytes(), "docs": doc[own].tobytes(),
                 "info": [{"doc_id": i, "n": a, "set_key": b} for i, a, b in zip(ids, n.tolist(), keys.tolist())]}]
         doc = np.where(times > 1, SEVERAL, doc[begin]).astype("<u2")
         gram = gram[begin]

@@ -6,7 +6,7 @@ import brute
 from pyspark.sql import functions as F
 
 from charloom.llm.components import connected_components
-from charloom.llm.similar_sets import similar_groups
+from charloom.llm.similar_sets import PACKED, _packer, similar_groups
 
 
 def expected(texts):
@@ -50,6 +50,12 @@ def test_groups_equal_all_pairs(spark, odd_texts):
     assert got == expected(rows)
 
 
+def test_documents_of_many_small_partitions_spread_over_the_hash_ranges(spark):
+    docs = spark.range(64, numPartitions=64).select("id", F.concat(F.lit("some words of text "), "id"))
+    chunks = docs.mapInArrow(_packer(8), PACKED).where("info is not null").groupBy("bucket").count().collect()
+    assert sum(r["count"] for r in chunks) == 64 and max(r["count"] for r in chunks) <= 5
+
+
 def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "A B"), (None, None), (4, "")], "doc_id long, text string")
     got = sorted(map(str, (tuple(r) for r in similar_groups(docs).collect())))
