@@ -1,8 +1,8 @@
 """Secret scan: patterns, and a linear-chain conditional random field beside them.
 
 The patterns find assigned values, cloud access keys and long hexadecimal runs.
-The field reads the tokens around every longer run of value characters with a
-digit, and tags each as the beginning of a secret, inside one, or outside, from
+The field reads the tokens around every longer run of value characters, with
+digits or without, and tags each as the beginning of a secret, inside one, or outside, from
 its shape, its neighbours and the file it stands in; Viterbi finds the best tags.
 It learns from what the patterns find in a bounded sample, and so recognises
 secrets in the same surroundings whose names or separators no pattern lists.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +33,14 @@ KINDS = [kind for kind, *_ in PATTERNS] + ["field"]
 _LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}+")
 
 _VALUE = "A-Za-z0-9+/_.=-"
-_DIGIT_RUN = re.compile(rf"[0-9][{_VALUE}]*+")
-_VALUES = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.-]+=*|[^\W0-9A-Za-z_]+|[^\s\w]")
 #: Shorter runs are no secrets; text read on either side of a run.
 LEAST, BEFORE, AFTER = 12, 40, 16
+_LONG_RUN = re.compile(rf"(?<![{_VALUE}])[{_VALUE}]{{{LEAST},}}+")
 FEATURES = 1 << 13
 TAGS = ("outside", "begin", "inside")
-#: Texts of the training sample, those with the smallest hash of their id.
-SAMPLE_ROWS, SAMPLE_CONTEXTS = 20_000, 4000
+#: Texts of the training sample, those with the smallest hash of their id; a longer context is cut for it.
+SAMPLE_ROWS, SAMPLE_CONTEXTS, CONTEXT_TOKENS = 20_000, 4000, 64
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -54,39 +54,42 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def contexts(text: str) -> list[list[tuple[int, int]]]:
-    """Token positions around each run of value characters that holds a digit and is long enough; close ones are read together."""
-    ranges, done = [], 0
-    for m in _DIGIT_RUN.finditer(text):
-        start = m.start()
-        while start > done and text[start - 1] in _VALUES:
-            start -= 1
-        done = m.end()
-        if done - start >= LEAST:
-            a, b = max(0, start - BEFORE), min(len(text), done + AFTER)
-            if ranges and a <= ranges[-1][1]:
-                ranges[-1][1] = b
-            else:
-                ranges.append([a, b])
+    """Token positions around each run of value characters that is long enough; close ones are read together."""
+    ranges = []
+    for m in _LONG_RUN.finditer(text):
+        a, b = max(0, m.start() - BEFORE), min(len(text), m.end() + AFTER)
+        if ranges and a <= ranges[-1][1]:
+            ranges[-1][1] = b
+        else:
+            ranges.append([a, b])
     return [[(m.start(), m.end()) for m in _TOKEN.finditer(text, a, b)] for a, b in ranges]
 
 
-def _describe(text: str, a: int, b: int) -> tuple[str, list[str]]:
-    token = text[a:b]
-    head = token[:64]
+def _feature(name: str) -> int:
+    return zlib.crc32(name.encode("utf-8", "replace")) % FEATURES
+
+
+@lru_cache(1 << 16)
+def _describe(head: str) -> tuple[str, list[int], list[int]]:
+    """Of a token's first 64 characters: its word, the features of its shape, and those it gives to
+    the tokens three, two and one behind it and the one before it."""
     shape = re.sub(r"(.)\1+", r"\1", "".join("0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in head))[:8]
-    length = min(len(token), 64).bit_length()
-    return token[:24].lower(), [f"shape {shape}", f"length {length}", f"distinct {len(set(head)) // 5}", f"hex {not head.strip('0123456789abcdef')} {length}",
-                                f"digits {sum(c.isdigit() for c in head) * 4 // max(1, len(head))}"]
+    length, word = len(head).bit_length(), head[:24].lower()
+    own = [f"shape {shape}", f"length {length}", f"distinct {len(set(head)) // 5}", f"hex {not head.strip('0123456789abcdef')} {length}",
+           f"digits {sum(c.isdigit() for c in head) * 4 // max(1, len(head))}"]
+    return word, [_feature(x) for x in own], [_feature(f"{d} {word}") for d in (-3, -2, -1, 1)]
+
+
+def file_features(text: str) -> list[int]:
+    return [_feature(f"file code {any(x in text for x in ('{', '=', ';'))}"), _feature(f"file size {len(text).bit_length() // 3}"), _feature("all")]
 
 
-def features(text: str, tokens: list[tuple[int, int]]) -> list[list[int]]:
+def features(text: str, tokens: list[tuple[int, int]], file: list[int]) -> list[list[int]]:
     """Hashed features of each token: its own shape, the words around it, and the file's."""
-    own = [_describe(text, a, b) for a, b in tokens]
-    file = [f"file code {any(x in text for x in ('{', '=', ';'))}", f"file size {len(text).bit_length() // 3}"]
-    word = lambda i: own[i][0] if 0 <= i < len(own) else "-"
-    return [[zlib.crc32(x.encode("utf-8", "replace")) % FEATURES for x in
-             (*own[i][1], *(f"{d} {word(i + d)}" for d in (-3, -2, -1, 1)), f"pair {word(i - 2)} {word(i - 1)}", *file, "all")]
-            for i in range(len(tokens))]
+    own, edge = [_describe(text[a:min(b, a + 64)]) for a, b in tokens], _describe("-")
+    row = [edge, edge, edge, *own, edge]
+    return [[*x[1], c[2][0], b[2][1], a[2][2], d[2][3], _feature(f"pair {b[0]} {a[0]}"), *file]
+            for c, b, a, x, d in zip(row, row[1:], row[2:], own, row[4:])]
 
 
 class Field:
@@ -94,18 +97,25 @@ class Field:
 
     def __init__(self, weights: np.ndarray, steps: np.ndarray):
         self.weights, self.steps = weights, steps
+        #: The most that a token's tag can gain by its steps, against staying outside.
+        self.gain = steps[:, 1:].max() + max(0.0, steps[1:, 0].max() - steps[0, 0]) - steps[0, 0]
 
-    def decode(self, found: list[list[int]]) -> list[int]:
+    def scores(self, found: list[list[int]]) -> np.ndarray:
+        """Each token's score by tag."""
+        return np.concatenate([self.weights[np.array(found[i:i + 4096])].sum(1) for i in range(0, len(found), 4096)])
+
+    def decode(self, scores: np.ndarray) -> list[int]:
         """The best tags, by Viterbi; no secret begins with its inside."""
-        scores = self.weights[np.array(found)].sum(1)
-        best, back = scores[0] + np.array([0, 0, -1e9]), []
+        scores, into = scores.tolist(), self.steps.T.tolist()
+        best, back = [scores[0][0], scores[0][1], scores[0][2] - 1e9], []
         for s in scores[1:]:
-            ways = best[:, None] + self.steps
-            back.append(ways.argmax(0))
-            best = ways.max(0) + s
-        tags = [int(best.argmax())]
+            ways = [[x + y for x, y in zip(best, step)] for step in into]
+            best = [max(w) for w in ways]
+            back.append([w.index(m) for w, m in zip(ways, best)])
+            best = [x + y for x, y in zip(best, s)]
+        tags = [best.index(max(best))]
         for b in reversed(back):
-            tags.append(int(b[tags[-1]]))
+            tags.append(b[tags[-1]])
         return tags[::-1]
 
 
@@ -146,22 +156,32 @@ def fit(examples: list[tuple[list[list[int]], list[int]]], epochs: int = 60) ->
 def examples_of(text: str) -> list[tuple[list[list[int]], list[int]]]:
     """Contexts with the tags that the assignment and access key patterns give their tokens."""
     secrets = [(m.start(g), m.end(g)) for _, p, g, least in PATTERNS[:2] for m in p.finditer(text) if m.end(g) - m.start(g) >= least]
-    out = []
+    out, file = [], file_features(text)
     for tokens in contexts(text):
         tags = []
         for a, b in tokens:
             inside = next((s for s in secrets if s[0] < b and a < s[1]), None)
             tags.append(0 if inside is None else 1 if a <= inside[0] or not tags or not tags[-1] else 2)
-        if tokens:
-            out.append((features(text, tokens), tags))
+        found = features(text, tokens, file)
+        for i in range(0, len(tokens), CONTEXT_TOKENS):
+            # A secret that is cut begins anew.
+            out.append((found[i:i + CONTEXT_TOKENS], [min(tags[i], 1), *tags[i + 1:i + CONTEXT_TOKENS]]))
     return out
 
 
 def field_spans(text: str, field: Field) -> list[tuple[int, int]]:
-    spans = []
-    for tokens in contexts(text):
-        last = 0
-        for (a, b), tag in zip(tokens, field.decode(features(text, tokens)) if tokens else []):
+    groups, file = [tokens for tokens in contexts(text) if tokens], file_features(text)
+    if not groups:
+        return []
+    scores = field.scores([x for tokens in groups for x in features(text, tokens, file)])
+    # Where no token could gain by leaving the outside, the best tags are all outside.
+    able = scores[:, 1:].max(1) - scores[:, 0] + field.gain >= 0
+    spans, end = [], 0
+    for tokens in groups:
+        begin, end, last = end, end + len(tokens), 0
+        if not able[begin:end].any():
+            continue
+        for (a, b), tag in zip(tokens, field.decode(scores[begin:end])):
             if tag == 1 or tag == 2 and not last:
                 spans.append([a, b])
             elif tag == 2:
@@ -171,17 +191,20 @@ def field_spans(text: str, field: Field) -> list[tuple[int, int]]:
 
 
 def fit_on_sample(docs: DataFrame) -> Field | None:
-    """Fit on the contexts of at most SAMPLE_ROWS texts, SAMPLE_CONTEXTS at most."""
+    """Fit on contexts of at most SAMPLE_ROWS texts, SAMPLE_CONTEXTS at most: half of them with a secret, half without."""
     share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("doc_id", "text")
 
     def work(texts: pa.Array) -> list:
         found = [examples_of(t or "") for t in texts.to_pylist()]
-        return [pa.array([[{"found": f, "tags": t} for f, t in x if len(t) <= 64] for x in found],
+        return [pa.array([[{"found": f, "tags": t} for f, t in x] for x in found],
                          pa.list_(pa.struct([("found", pa.list_(pa.list_(pa.int32()))), ("tags", pa.list_(pa.int32()))])))]
 
-    rows = (map_texts(sample, "example array<struct<found:array<array<int>>,tags:array<int>>>", work, ["doc_id"])
-            .select("doc_id", F.posexplode("example").alias("i", "example")).orderBy(F.xxhash64("doc_id"), "doc_id", "i").limit(SAMPLE_CONTEXTS).collect())
+    examples = map_texts(sample, "example array<struct<found:array<array<int>>,tags:array<int>>>", work, ["doc_id"]).select(
+        "doc_id", F.posexplode("example").alias("i", "example"))
+    secret = F.array_contains("example.tags", 1)
+    rows = [r for part in (secret, ~secret) for r in
+            examples.where(part).orderBy(F.xxhash64("doc_id"), "doc_id", "i").limit(SAMPLE_CONTEXTS // 2).collect()]
     return fit([(r["example"]["found"], r["example"]["tags"]) for r in rows])
 
 

@@ -53,6 +53,17 @@ def test_field_finds_secrets_behind_names_that_no_pattern_lists():
     assert hits >= 80 and wrong <= 10
 
 
+def test_field_finds_secrets_without_digits():
+    rng = random.Random(6)
+    # Made-up pass phrases.
+    phrase = lambda: "-".join(rng.choice(["correct", "horse", "battery", "staple", "lemon", "window"]) for _ in range(4))
+    line = lambda: " ".join(rng.choice(["the", "river", "international", "tree", "="]) for _ in range(12))
+    field = secrets.fit([e for _ in range(300) for e in secrets.examples_of(f"{line()} secret = \"{phrase()}\" {line()}")])
+    value = "correct-horse-battery-staple"
+    text = f"the river credential = \"{value}\" of the tree"
+    assert [text[a:b] for a, b in secrets.field_spans(text, field)] == [value]
+
+
 def test_nothing_to_learn_from(spark, odd_docs):
     assert secrets.fit([]) is None
     assert secrets.fit_on_sample(odd_docs.limit(0)) is None
