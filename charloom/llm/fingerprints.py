@@ -2,15 +2,14 @@
 
 A spot is a common word (an anchor) that a content word follows; its signature is
 the anchor with the next two content words. Menus and lists have few anchors, prose
-has many, so signatures describe a page's prose. A fingerprint is the set of a
-text's signatures. Sets whose sizes lie too far apart can't be alike: they fall into
-distant length partitions and are not compared.
+has many, so spots give prose more weight. Every word also has a signature with the
+word before it, so that texts with few spots or none can be compared with any other.
+A fingerprint is the set of a text's signatures. Sets whose sizes lie too far apart
+can't be alike: a search with a least likeness need not compare them.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,33 +21,36 @@ ANCHORS = ("a an and are as at be by for from in is it of on or that the this to
            "das dem den der des die ein eine für im ist mit nicht sich und von zu "
            "dans de du en est et la le les ou pour que qui sur un une "
            "con del el las los no por se su y").split()
-#: Sets are compared if the smaller has at least this share of the larger's size.
-LEAST_SIZE = 0.25
 
 
 def signatures(text: Column) -> Column:
-    """Sorted distinct signatures of a text, as numbers. A text without spots has its words' hashes instead."""
+    """Sorted distinct signatures of a text, as numbers; only a text without words has none."""
     number = lambda *words: F.hash(*words).cast("long").bitwiseAND(F.lit(0xFFFFFFFF).cast("long"))
 
-    def spots(words: Column) -> Column:
+    def pairs(words: Column) -> Column:
         behind = F.zip_with(F.concat(F.array(F.lit("")), words), words, lambda before, word: F.struct(before.alias("before"), word.alias("word")))
-        content = F.filter(behind, lambda s: s["word"].isNotNull() & ~s["word"].isin(ANCHORS))
+        return F.filter(behind, lambda s: s["word"].isNotNull())
+
+    def found(behind: Column) -> Column:
+        return F.concat(F.transform(behind, lambda s: number(s["before"], s["word"])), spots(F.filter(behind, lambda s: ~s["word"].isin(ANCHORS))))
+
+    def spots(content: Column) -> Column:
         chains = F.zip_with(content, F.slice(content, 2, F.greatest(F.size(content), F.lit(1))),
                             lambda a, b: F.when(a["before"].isin(ANCHORS), number(a["before"], a["word"], b["word"])))
-        found = F.filter(chains, lambda x: x.isNotNull())
-        return F.array_sort(F.array_distinct(F.when(F.size(found) > 0, found).otherwise(F.transform(words, lambda w: number(w)))))
+        return F.filter(chains, lambda x: x.isNotNull())
 
-    # A list of one element binds the words once, however often they are used.
-    return F.transform(F.array(words_of(text)), spots)[0]
+    # A list of one element binds its value once, however often it is used.
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+    return F.sort_array(F.array_distinct(once(words_of(text), lambda words: once(pairs(words), found))))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two fingerprints, 0 without comparing them if their
-    length partitions are more than one apart. Two empty ones are alike."""
-    part = lambda s: F.floor(F.log(F.greatest(F.size(s), F.lit(1)).cast("double")) / math.log(1 / LEAST_SIZE))
+def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
+    """Jaccard similarity of two fingerprints. Two empty ones are alike. Sets whose
+    sizes alone keep them under `least` get 0 without being compared."""
     both = F.size(F.array_intersect(a, b))
-    return (F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).when(F.abs(part(a) - part(b)) > 1, 0.0)
-            .otherwise(both / F.greatest(F.size(a) + F.size(b) - both, F.lit(1))))
+    return (F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0)
+            .when(F.least(F.size(a), F.size(b)) < least * F.greatest(F.size(a), F.size(b)), 0.0)
+            .otherwise(both / (F.size(a) + F.size(b) - both)))
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:

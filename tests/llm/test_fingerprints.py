@@ -22,6 +22,18 @@ def test_next_documents_and_likeness(spark, odd_docs, odd_texts, tmp_path):
             assert abs(got[i]["near_edited"] - len(a & b) / len(a | b)) < 1e-9
 
 
+def test_texts_that_gain_a_spot_or_grow_stay_alike(spark):
+    menu = "home news sport weather travel shop contact help search login"
+    long = " ".join(f"the word{i} tree{i}" for i in range(200))
+    rows = [(menu, f"{menu} the river bank"), (f"{menu} the river bank", f"{menu} of sun light"), (" ".join(long.split()[:24]), long)]
+    pairs = spark.createDataFrame(rows, "a string, b string").select(signatures(F.col("a")).alias("a"), signatures(F.col("b")).alias("b"))
+    got = pairs.select("a", "b", likeness(F.col("a"), F.col("b")).alias("all"), likeness(F.col("a"), F.col("b"), 0.5).alias("half")).collect()
+    for r in got:
+        assert abs(r["all"] - len({*r["a"]} & {*r["b"]}) / len({*r["a"]} | {*r["b"]})) < 1e-9
+    assert got[0]["all"] > 0.5 and got[1]["all"] > 0.5 and 0 < got[2]["all"] < 0.1
+    assert [r["half"] for r in got] == [got[0]["all"], got[1]["all"], 0]
+
+
 def test_equal_texts_ties_and_small_tables(spark):
     docs = spark.createDataFrame([(1, "the sun of river town"), (1, "the sun of river town"), (None, None), (2, "sun the river")], "doc_id long, text string")
     s = [r["s"] for r in docs.select("doc_id", signatures(F.col("text")).alias("s")).orderBy("doc_id").collect()]
