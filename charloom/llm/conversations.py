@@ -25,7 +25,8 @@ SPACES = " \t\n\x0b\f\r"
 STEP_TURNS = 20_000
 #: Pairs of neighbouring roles, by first letter, that follow one another rightly.
 GOOD_PAIRS = ("su", "ua", "au")
-REPORT = T.StructType.fromDDL("gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string")
+REPORT = T.StructType([T.StructField(c, T.LongType()) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+                      + [T.StructField("audit", T.StringType())])
 
 
 def is_blank(text: Column) -> Column:

@@ -1,16 +1,16 @@
 """Benchmark passages found by winnowing equal a search for every run of words."""
 
-import brute
+import word_rules
 from pyspark.sql import functions as F
 
 from charloom.llm.contamination import find_benchmark_passages, hit_words
 
 
 def expected(text, items):
-    words = brute.alnum_words(text)
+    words = word_rules.alnum_words(text)
     hit, found = set(), set()
     for item, t in items:
-        own = brute.alnum_words(t)
+        own = word_rules.alnum_words(t)
         n = min(10, len(own))
         runs = {tuple(own[i:i + n]) for i in range(len(own) - n + 1)} if n else set()
         for i in range(len(words) - n + 1) if n else ():

@@ -1,6 +1,6 @@
 """License names equal a plain search of consecutive words; notices survive small edits."""
 
-import brute
+import word_rules
 from pyspark.sql import functions as F
 
 from charloom.llm.license_spans import PHRASES, find_licenses
@@ -11,7 +11,7 @@ TEXTS = ["MIT License", "the mit, LICENSE mit license", "mit x license", "GNU Ge
 
 
 def expected(text):
-    words = brute.alnum_words(text)
+    words = word_rules.alnum_words(text)
     out = []
     for phrase, label in PHRASES.items():
         p = phrase.split(" ")

@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-import brute
+import word_rules
 
 from charloom.llm.repeated_passages import remove_repeated_passages
 
@@ -11,12 +11,12 @@ from charloom.llm.repeated_passages import remove_repeated_passages
 def expected(rows):
     first = {}
     for i, t in rows:
-        w = brute.spaced_words(t)
+        w = word_rules.spaced_words(t)
         for j in range(len(w) - 49):
             first[tuple(w[j:j + 50])] = min(i, first.get(tuple(w[j:j + 50]), i))
     out = {}
     for i, t in rows:
-        w = brute.spaced_words(t)
+        w = word_rules.spaced_words(t)
         gone = {k for j in range(len(w) - 49) if first[tuple(w[j:j + 50])] < i for k in range(j, j + 50)}
         out[i] = len(w), len(gone), hashlib.sha256(" ".join(x for k, x in enumerate(w) if k not in gone).encode()).hexdigest()
     return out

@@ -2,7 +2,7 @@
 
 import random
 
-import brute
+import word_rules
 from pyspark.sql import functions as F
 
 from charloom.llm.components import connected_components
@@ -12,7 +12,7 @@ from charloom.llm.similar_sets import PACKED, _packer, similar_groups
 def expected(texts):
     sets = {}
     for i, t in texts:
-        w = brute.spaced_words(t, fold=True)
+        w = word_rules.spaced_words(t, fold=True)
         sets[i] = {tuple(w[j:j + 5]) for j in range(max(1, len(w) - 4))} if w else set()
     root = {i: i for i in sets}
 
