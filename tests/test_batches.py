@@ -7,7 +7,7 @@ import math
 
 import numpy as np
 
-from brute import current_docs, joined_bytes
+from plain_corpus import current_docs, joined_bytes
 from charloom.functions.random import py_hash52
 from charloom.plans import models, prompts, training
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from brute import current_docs, split_of
+from plain_corpus import current_docs, split_of
 from charloom.plans import corpus, models, training
 
 

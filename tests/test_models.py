@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from charloom.operators import backprop
 from charloom.operators import generate as gen
 from charloom.operators import transformer as tf
+from charloom.operators.counts import PairTable
 from charloom.sources.checkpoints import TransformerConfig, required_tensors
 
 CFG = TransformerConfig(n_embd=8, n_head=2, n_layer=2, block_size=6, vocab_size=7)
@@ -177,11 +178,13 @@ def test_count_model_completions_keep_prompt_length_and_vocabulary(spark):
     from charloom.operators.vocab import Vocabulary
 
     vocab = Vocabulary.from_chars("abc\n")
-    weights = np.array([[1, 5, 1, 1], [1, 1, 5, 1], [5, 1, 1, 1], [1, 1, 1, 9]], dtype=np.float64)
+    context, next_id = np.divmod(np.arange(16), 4)
+    pairs = PairTable(context, next_id, np.array([1, 5, 1, 1, 1, 1, 5, 1, 5, 1, 1, 1, 1, 1, 1, 9]), 4, 1.0)
+    table = spark.sparkContext.broadcast(pairs)
     reqs = spark.createDataFrame([(1, "a", 5), (2, "c\n", 0), (3, "bbb", 30), (4, "b", 1)],
                                  "request_id bigint, prompt string, n_new int")
-    a = {r.request_id: r for r in gen.generate_with_counts(reqs.repartition(1), weights, vocab).collect()}
-    b = {r.request_id: r for r in gen.generate_with_counts(reqs.repartition(3), weights, vocab).collect()}
+    a = {r.request_id: r for r in gen.generate_with_counts(reqs.repartition(1), table, vocab).collect()}
+    b = {r.request_id: r for r in gen.generate_with_counts(reqs.repartition(3), table, vocab).collect()}
     assert a == b
     for rid, prompt, n in [(1, "a", 5), (2, "c\n", 0), (3, "bbb", 30), (4, "b", 1)]:
         assert a[rid].completion.startswith(prompt) and len(a[rid].completion) == len(prompt) + n

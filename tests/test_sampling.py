@@ -11,7 +11,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from brute import current_docs, joined_bytes, split_of
+from plain_corpus import current_docs, joined_bytes, split_of
 from charloom.functions.random import py_hash52
 from charloom.operators import split as split_ops
 from charloom.plans import corpus

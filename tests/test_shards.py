@@ -12,7 +12,7 @@ import pytest
 
 from charloom.plans import shards
 from charloom.sources import shards as shard_src
-from conftest import _norm
+from expected_rows import plain
 
 
 def _current_files(folder: str) -> dict[str, bytes]:
@@ -145,8 +145,8 @@ def test_shard_history_lists_every_version_with_its_status(spark, sf001):
     want = {}
     for p, mt, length, content in listed:
         status, raw, _ = _decode(bytes(content)) if content else ("bad_xz", None, None)
-        want[(p, _norm(mt))] = (length, status, len(raw) if status == "ok" else None, mt == newest[p])
-    got = {(r.path, _norm(r.modification_time)): (r.length, r.status, r.n_bytes, r.is_latest)
+        want[(p, plain(mt))] = (length, status, len(raw) if status == "ok" else None, mt == newest[p])
+    got = {(r.path, plain(r.modification_time)): (r.length, r.status, r.n_bytes, r.is_latest)
            for r in shards.shard_file_history(spark, sf001).collect()}
     assert got == want
 

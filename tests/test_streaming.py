@@ -10,7 +10,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from brute import current_docs
+from plain_corpus import current_docs
 from charloom.plans import prompts
 from charloom.streaming import feed, ingest, serving
 from charloom.streaming.sources import table_stream
