@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from charloom.functions.random import DEFAULT_SEED
 from charloom.operators import generate as gen
+from charloom.operators.contexts import CONTEXT_LENGTH, SENT_ROWS, complete_with_contexts, count_contexts
 from charloom.operators.counts import CountModel
 from charloom.plans.prepare import prepared_corpus
 from charloom.plans.training import _train_model
@@ -75,6 +76,23 @@ def generate_completions_counts(spark: SparkSession, folder: str, seed: int = DE
     return spark.read.parquet(f"{out_dir}/completions")
 
 
+def generate_completions_context(spark: SparkSession, folder: str, k: int = CONTEXT_LENGTH, seed: int = DEFAULT_SEED,
+                                 out_dir: str | None = None, sent_rows: int = SENT_ROWS) -> DataFrame:
+    """request_id, completion, n_new for every accepted request, continued by
+    characters that follow the last k characters, or as many of them as occur, in
+    the train texts. Context counts, completions and rejected requests with
+    their reason are written."""
+    out_dir = out_dir or new_scratch_dir(spark, "completions")
+    corpus = prepared_corpus(spark, folder)
+    checked = gen.validate_requests(_requests(spark, folder), corpus.vocab).persist()
+    checked.where(~F.col("accepted")).select("request_id", "reason").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    count_contexts(corpus.docs.where("split = 'train'"), corpus.vocab, k).write.mode("overwrite").parquet(f"{out_dir}/contexts")
+    out = complete_with_contexts(checked.where("accepted"), spark.read.parquet(f"{out_dir}/contexts"), corpus.vocab, k, seed, sent_rows)
+    out.write.mode("overwrite").parquet(f"{out_dir}/completions")
+    checked.unpersist()
+    return spark.read.parquet(f"{out_dir}/completions")
+
+
 def next_token_probs_transformer(spark: SparkSession, folder: str, run_id: str = DEFAULT_RUN,
                                  step: int = DEFAULT_STEP) -> DataFrame:
     """request_id, probs under a saved transformer for each non-empty prompt
