@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from charloom.functions import kernels
 from charloom.functions.random import DEFAULT_SEED
-from charloom.operators.generate import COUNT_REQUESTS_PER_TASK, TOKEN_TAG, spread_requests
+from charloom.operators.generate import COUNT_REQUESTS_PER_TASK, TOKEN_TAG, complete_by_steps, spread_requests
 from charloom.operators.sequences import _encoded
 from charloom.operators.vocab import Vocabulary
 from charloom.session import new_scratch_dir
@@ -197,20 +197,19 @@ def _complete_task(tree, vocab: Vocabulary, k: int, seed: int):
     return run
 
 
-def _draw_step(step: int, k: int, seed: int):
+def _draw_from_followers(step: int, seed: int):
     """Draw one character for each request from the followers of its longest ending."""
     def run(batches):
         for batch in batches:
             lists = batch.column("followers")
             begin = lists.offsets.to_numpy()
-            pairs = lists.values.flatten()
-            running = np.append(0, np.cumsum(pairs[1].to_numpy()))
+            chars, counts = lists.values.flatten()
+            running = np.append(0, np.cumsum(counts.to_numpy()))
             u = kernels.key_uniform(seed, TOKEN_TAG, batch.column("request_id").to_numpy(), np.full(batch.num_rows, step))
             first = running[begin[:-1]]
             place = first + (u * (running[begin[1:]] - first)).astype(np.int64)
-            drawn = pairs[0].take(pa.array(np.searchsorted(running, place, side="right") - 1))
-            tail = pc.utf8_slice_codeunits(pc.binary_join_element_wise(batch.column("tail"), drawn, ""), -k)
-            yield pa.RecordBatch.from_arrays([batch.column("request_id"), tail, batch.column("n_new"), drawn],
+            drawn = chars.take(pa.array(np.searchsorted(running, place, side="right") - 1))
+            yield pa.RecordBatch.from_arrays([*batch.select(["request_id", "tail", "n_new"]).columns, drawn],
                                              ["request_id", "tail", "n_new", "next_char"])
     return run
 
@@ -218,25 +217,18 @@ def _draw_step(step: int, k: int, seed: int):
 def _complete_by_joins(accepted: DataFrame, counts: DataFrame, k: int, seed: int) -> DataFrame:
     """All requests take one character at a time from a join with the table of contexts."""
     spark = accepted.sparkSession
-    folder = new_scratch_dir(spark, "context-steps")
-    followers(counts).write.parquet(f"{folder}/followers")
-    table = spark.read.parquet(f"{folder}/followers")
-    current, step = accepted.select("request_id", F.right("prompt", F.lit(k)).alias("tail"), "n_new"), 0
-    while True:
+    path = new_scratch_dir(spark, "followers")
+    followers(counts).write.parquet(path)
+    table = spark.read.parquet(path)
+
+    def take_step(current: DataFrame, step: int) -> DataFrame:
         endings = F.transform(F.sequence(F.lit(0), F.char_length("tail")), lambda j: F.right(F.col("tail"), j))
-        asked = current.where(F.col("n_new") > step).withColumn("context", F.explode(endings))
-        longest = asked.join(table, "context").groupBy("request_id").agg(
+        longest = current.withColumn("context", F.explode(endings)).join(table, "context").groupBy("request_id").agg(
             F.max_by(F.struct("tail", "n_new", "followers"), F.char_length("context")).alias("found"))
-        longest.select("request_id", "found.*").mapInArrow(
-            _draw_step(step, k, seed), "request_id long, tail string, n_new int, next_char string").write.parquet(f"{folder}/steps/step={step}")
-        current = spark.read.parquet(f"{folder}/steps/step={step}")
-        if current.isEmpty():
-            break
-        step += 1
-    letters = F.transform(F.array_sort(F.collect_list(F.struct("step", "next_char"))), lambda s: s["next_char"])
-    added = spark.read.parquet(f"{folder}/steps").groupBy("request_id").agg(F.array_join(letters, "").alias("added"))
-    return accepted.join(added, "request_id", "left").select(
-        "request_id", F.concat("prompt", F.coalesce("added", F.lit(""))).alias("completion"), "n_new")
+        return longest.select("request_id", "found.*").mapInArrow(
+            _draw_from_followers(step, seed), "request_id long, tail string, n_new int, next_char string")
+
+    return complete_by_steps(accepted, k, take_step)
 
 
 def complete_with_contexts(accepted: DataFrame, counts: DataFrame, vocab: Vocabulary, k: int = CONTEXT_LENGTH,

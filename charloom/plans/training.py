@@ -191,33 +191,19 @@ def select_alpha_by_val_loss(spark: SparkSession, folder: str, alphas=ALPHAS) ->
     return out.withColumn("best", F.row_number().over(w) == 1)
 
 
-def _sampled_task(table, vocab_cps, block, rate, seed):
+def _drawn_windows_task(vocab: Vocabulary, block: int, rate: float, seed: int):
+    """The texts of windows kept by a hash, and the window of each task with the smallest one."""
     def run(batches):
-        best = None
         for batch in batches:
-            ids, coff = seq_ops._encoded(batch, "text", vocab_cps)
-            doc = np.asarray(batch.column("doc_id").to_numpy(zero_copy_only=False), dtype=np.int64)
-            lens = np.diff(coff)
-            row, start, _ = kernels.window_layout(lens, block, block)
-            if len(row) == 0:
+            points, offsets, _ = kernels.text_code_points(batch.column("text"))
+            row, start, _ = kernels.window_layout(np.diff(offsets), block, block)
+            if not len(row):
                 continue
-            u = kernels.key_uniform(seed, 11, doc[row], start)
-            keep = u < rate
-            i = int(np.argmin(u))
-            if best is None or u[i] < best[0]:
-                g = coff[:-1][row[i]] + start[i]
-                x, y = kernels.gather_windows(ids, np.array([g]), block)
-                best = (float(u[i]), float(table.value.nll(x, y).sum()))
-            if keep.any():
-                g = coff[:-1][row[keep]] + start[keep]
-                x, y = kernels.gather_windows(ids, g, block)
-                nll = table.value.nll(x, y).sum(axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.ones(len(nll), bool)), pa.array(np.zeros(len(nll))), pa.array(nll)],
-                    ["kept", "u", "nll_sum"])
-        if best is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([False]), pa.array([best[0]]), pa.array([best[1]])],
-                                             ["kept", "u", "nll_sum"])
+            u = kernels.key_uniform(seed, 11, batch.column("doc_id").to_numpy().astype(np.int64)[row], start)
+            chosen = np.flatnonzero((u < rate) | (u == u.min()))
+            first = (offsets[:-1][row] + start)[chosen]
+            texts = ["".join(map(chr, points[a:a + block + 1].tolist())) for a in first.tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(u[chosen]), pa.array(texts, pa.string())], ["u", "text"])
     return run
 
 
@@ -229,14 +215,12 @@ def sampled_window_loss(spark: SparkSession, folder: str, rate: float = 0.05, se
     corpus = prepared_corpus(spark, folder)
     model = _train_model(corpus)
     val = corpus.docs.where(F.col("split") == "val").select("doc_id", "text")
-    scored = val.mapInArrow(_sampled_task(model.broadcast(), corpus.vocab.code_points, block, rate, seed),
-                            "kept boolean, u double, nll_sum double")
-    agg = scored.agg(F.sum(F.when(F.col("kept"), 1).otherwise(0)).alias("nk"),
-                     F.sum(F.when(F.col("kept"), F.col("nll_sum"))).alias("sk"),
-                     F.min_by(F.col("nll_sum"), F.when(~F.col("kept"), F.col("u"))).alias("fallback"))
-    nk = F.col("nk")
-    return agg.select(F.when(nk > 0, nk).otherwise(F.col("fallback").isNotNull().cast("int")).cast("bigint").alias("n_windows"),
-                      F.when(nk > 0, F.col("sk") / (nk * block)).otherwise(F.col("fallback") / block).alias("loss"))
+    drawn = val.mapInArrow(_drawn_windows_task(corpus.vocab, block, rate, seed), "u double, text string").persist()
+    least = drawn.agg(F.min("u")).first()[0]
+    kept = drawn.where(F.col("u") < max(rate, math.nextafter(least, 2)) if least is not None else F.lit(False))
+    scored = count_ops.score_windows(kept, model, block, keys=["u"], per_position=False)
+    n_tokens = F.coalesce(F.sum("n_tokens"), F.lit(0))
+    return scored.agg((n_tokens / block).cast("bigint").alias("n_windows"), (F.sum("nll_sum") / F.sum("n_tokens")).alias("loss"))
 
 
 def draw_batches(corpus: PreparedCorpus, vocab: Vocabulary, n: int = EVAL_BATCHES, batch_size: int = BATCH_SIZE,
@@ -288,7 +272,7 @@ def _score_batches_task(table):
             ys = batch.column("y").to_pylist()
             tot = [float(table.value.nll(np.array(x), np.array(y)).sum()) for x, y in zip(xs, ys)]
             cnt = [int(np.array(x).size) for x in xs]
-            yield pa.RecordBatch.from_arrays([batch.column("split"), pa.array(tot), pa.array(cnt, pa.int64())],
+            yield pa.RecordBatch.from_arrays([batch.column("split"), pa.array(tot), pa.array(table.value.scored(np.array(cnt, np.int64)))],
                                              ["split", "nll_sum", "n_tokens"])
     return run
 
@@ -299,6 +283,6 @@ def estimate_loss_counts(spark: SparkSession, folder: str, n: int = EVAL_BATCHES
     corpus = prepared_corpus(spark, folder)
     model = _train_model(corpus)
     batches = draw_batches(corpus, corpus.vocab, n, seed=seed)
-    scored = batches.select("split", "x", "y").mapInArrow(
-        _score_batches_task(model.broadcast()), "split string, nll_sum double, n_tokens bigint")
+    scored = count_ops.add_parts(model.broadcast(), lambda table: batches.select("split", "x", "y").mapInArrow(
+        _score_batches_task(table), "split string, nll_sum double, n_tokens bigint"), ["split"])
     return _mean_loss(scored, ["split"])

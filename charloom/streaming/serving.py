@@ -1,7 +1,7 @@
 """Serve prompt requests as they arrive, completing each request once.
 
 The count model is fitted once before the stream starts and its table
-of character pairs is broadcast. A keyed stateful step remembers, per request_id, that
+of character pairs is sent to the tasks. A keyed stateful step remembers, per request_id, that
 the request was seen: the first micro-batch holding a request passes on its
 earliest row (retries and repeats in that batch collapse to it), and every
 later arrival of the same id is dropped there. The state lives in Spark's
@@ -67,7 +67,7 @@ class PromptServer:
         self.rejected = BatchLog(f"{self.root}/rejected")
         self.checkpoint = f"{self.root}/checkpoint"
         self.vocab = model.vocab
-        self.table = model.broadcast()
+        self.tables = model.broadcast()
         self.seed = seed
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -79,7 +79,7 @@ class PromptServer:
             self.rejected.append(checked.where(~F.col("accepted")).select(
                 "request_id", F.col("first_requested_at").alias("requested_at"), "reason"), batch_id)
             accepted = checked.where("accepted")
-            done = gen.generate_with_counts(accepted, self.table, self.vocab, self.seed)
+            done = gen.generate_with_counts(accepted, self.tables, self.vocab, self.seed)
             out = done.join(accepted.select("request_id", F.col("first_requested_at").alias("requested_at")),
                             "request_id")
             self.completions.append(out.select("request_id", "completion", "n_new", "requested_at"), batch_id)

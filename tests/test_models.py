@@ -180,11 +180,11 @@ def test_count_model_completions_keep_prompt_length_and_vocabulary(spark):
     vocab = Vocabulary.from_chars("abc\n")
     context, next_id = np.divmod(np.arange(16), 4)
     pairs = PairTable(context, next_id, np.array([1, 5, 1, 1, 1, 1, 5, 1, 5, 1, 1, 1, 1, 1, 1, 9]), 4, 1.0)
-    table = spark.sparkContext.broadcast(pairs)
+    tables = [spark.sparkContext.broadcast(pairs)]
     reqs = spark.createDataFrame([(1, "a", 5), (2, "c\n", 0), (3, "bbb", 30), (4, "b", 1)],
                                  "request_id bigint, prompt string, n_new int")
-    a = {r.request_id: r for r in gen.generate_with_counts(reqs.repartition(1), table, vocab).collect()}
-    b = {r.request_id: r for r in gen.generate_with_counts(reqs.repartition(3), table, vocab).collect()}
+    a = {r.request_id: r for r in gen.generate_with_counts(reqs.repartition(1), tables, vocab).collect()}
+    b = {r.request_id: r for r in gen.generate_with_counts(reqs.repartition(3), tables, vocab).collect()}
     assert a == b
     for rid, prompt, n in [(1, "a", 5), (2, "c\n", 0), (3, "bbb", 30), (4, "b", 1)]:
         assert a[rid].completion.startswith(prompt) and len(a[rid].completion) == len(prompt) + n
