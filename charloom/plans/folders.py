@@ -14,23 +14,39 @@ from charloom.operators.sequences import BLOCK_SIZE, next_token_windows
 from charloom.plans.shards import TRAIN_FRACTION
 from charloom.session import new_scratch_dir
 from charloom.sources.plain_files import file_names, new_file, open_stream
-from charloom.sources.shards import clean_bytes, decode_shard
+from charloom.sources.shards import clean_bytes, decode_stream
 from charloom.sources.storage import write_table
 from charloom.sources.tables import read_table
 from charloom.sources.vocab_files import write_vocab_file
 
 
+class _BadShard(Exception):
+    """A shard that doesn't decode: status and reason."""
+
+
+def _write_text(shard: str, file: str) -> tuple[int, set[str]]:
+    """Write a shard's text to a file piece by piece. Returns its UTF-8 bytes and its characters."""
+    chars: set[str] = set()
+    with open_stream(shard) as source, new_file(file) as out:
+        def write(text: str) -> None:
+            chars.update(text)
+            out.write(text.encode())
+
+        status, reason, _ = decode_stream(source, write)
+        if status != "ok":
+            raise _BadShard(status, reason)
+        return out.tell(), chars
+
+
 def _export_task(landing_dir: str):
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                with open_stream(f"{landing_dir}/{row['path'].rsplit('/', 1)[1]}") as source:
-                    status, reason, _, text = decode_shard(source.read())
-                data = (text or "").encode()
-                if status == "ok":
-                    with new_file(row["file"]) as out:
-                        out.write(data)
-                row |= {"n_bytes": len(data), "chars": "".join(sorted(set(text or ""))), "status": status, "reason": reason}
+                try:
+                    n_bytes, chars = _write_text(f"{landing_dir}/{row['path'].rsplit('/', 1)[1]}", row["file"])
+                    row |= {"n_bytes": n_bytes, "chars": "".join(sorted(chars)), "status": "ok", "reason": None}
+                except _BadShard as bad:
+                    row |= dict(zip(("n_bytes", "chars", "status", "reason"), (0, "", *bad.args)))
                 yield pa.RecordBatch.from_pylist([row], pa.schema(
                     [(k, pa.int64() if k == "n_bytes" else pa.string()) for k in row]))
     return run

@@ -17,15 +17,19 @@ def store(path: str):
 @contextmanager
 def new_file(path: str):
     """A stream whose file takes its name once it is complete. A task that runs
-    again, or twice at once, leaves one whole file."""
+    again, or twice at once, leaves one whole file; an error leaves none."""
     from pyspark import TaskContext
 
     task = TaskContext.get()
     system, name = store(path)
     part = f"{name}.{task.taskAttemptId() if task else 'part'}.tmp"
     system.create_dir(name.rsplit("/", 1)[0], recursive=True)
-    with system.open_output_stream(part, compression=None) as out:
-        yield out
+    try:
+        with system.open_output_stream(part, compression=None) as out:
+            yield out
+    except BaseException:
+        system.delete_file(part)
+        raise
     system.move(part, name)
 
 

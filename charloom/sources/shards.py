@@ -2,7 +2,9 @@
 
 A folder log (path, modification_time, length, content) may hold several rows
 per path when a file was rewritten; the folder holds the latest, so every
-reader first keeps the row with the greatest modification_time per path.
+reader first keeps the row with the greatest modification_time per path. That is
+found from paths and times alone: contents that a rewrite has replaced are dropped
+where they are read and never shuffled.
 
 Shards are xz-compressed UTF-8 text. xz is not splittable and one shard is one
 document, so decompression runs per file inside an Arrow task; only files
@@ -11,7 +13,11 @@ chosen by a listing or a sample reach that task.
 
 from __future__ import annotations
 
+import codecs
+import io
 import lzma
+from collections.abc import Callable
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,13 +30,34 @@ SHARD_PATTERN = r"^landing/[^/]*\.xz$"
 TEXT_PATTERN = r"^landing/[^/]*\.txt$"
 
 
-def current_files(folder_log: DataFrame) -> DataFrame:
-    """The folder as it is now: per path the row with the greatest
-    modification_time (copies of one (path, time) are identical)."""
-    cols = [c for c in folder_log.columns if c not in ("path",)]
-    latest = folder_log.groupBy("path").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("modification_time")).alias("f"))
-    return latest.select("path", *[F.col("f")[c].alias(c) for c in cols])
+#: Replaced versions whose keys are sent to every task, at about 100 bytes each.
+SENT_VERSIONS = 1_000_000
+#: Bytes that are decompressed at a time.
+PIECE_BYTES = 1 << 20
+
+
+def current_files(folder_log: DataFrame, all_versions: bool = False) -> DataFrame:
+    """The folder as it is now: per path one row with the greatest modification_time
+    (copies of one (path, time) are identical). With `all_versions`, one row
+    for each path and time.
+
+    A first pass reads only paths and times. If the log holds copies, or more replaced
+    versions than can be sent to the tasks, the rows are shuffled by path."""
+    key = ["path", "modification_time"]
+    versions = folder_log.groupBy(*key).agg(F.count("*").alias("copies")).withColumn(
+        "newest", F.max("modification_time").over(Window.partitionBy("path")))
+    replaced = versions.where("modification_time < newest")
+    n_copies, n_replaced = versions.agg(
+        F.sum(F.col("copies") - 1), F.count_if(F.col("modification_time") < F.col("newest"))).first()
+    if n_copies:
+        folder_log = folder_log.dropDuplicates(key)
+    if all_versions or not n_replaced:
+        return folder_log
+    if n_replaced <= SENT_VERSIONS:
+        return folder_log.join(F.broadcast(replaced.select(*key)), key, "left_anti")
+    payload = [c for c in folder_log.columns if c != "path"]
+    latest = folder_log.groupBy("path").agg(F.max_by(F.struct(*payload), "modification_time").alias("f"))
+    return latest.select("path", "f.*").select(folder_log.columns)
 
 
 def is_shard(path: Column) -> Column:
@@ -49,25 +76,43 @@ def list_shards(folder_log: DataFrame) -> DataFrame:
     Empty files and names starting with '_' are listed; '.XZ', '.xz.part',
     '.txt' and files in subfolders are not. Only the listing columns are read
     when the caller does not ask for content."""
-    files = current_files(folder_log.select("path", "modification_time", "length"))
-    return files.where(is_shard(F.col("path"))).select("path", "length", "modification_time")
+    files = current_files(folder_log.where(is_shard(F.col("path"))).select("path", "modification_time", "length"))
+    return files.select("path", "length", "modification_time")
+
+
+def decode_stream(source: BinaryIO, write: Callable[[str], object]) -> tuple[str, str | None, int | None]:
+    """Decompress an xz stream piece by piece, decode it as strict UTF-8 with universal
+    newlines and pass the text on to `write`. Returns (status, reason, decompressed
+    bytes); status is 'ok', 'bad_xz' (empty, truncated or not xz) or 'bad_utf8'.
+    A bad file may have written the text before the fault."""
+    utf8 = codecs.getincrementaldecoder("utf-8")()
+    newlines = io.IncrementalNewlineDecoder(None, translate=True)
+    n_bytes, fault = 0, None
+    try:
+        with lzma.open(source, format=lzma.FORMAT_XZ) as unpacked:
+            while True:
+                piece = unpacked.read(PIECE_BYTES)
+                begin = n_bytes - len(utf8.getstate()[0])
+                n_bytes += len(piece)
+                if fault is None:
+                    try:
+                        write(newlines.decode(utf8.decode(piece, final=not piece), final=not piece))
+                    except UnicodeDecodeError as exc:
+                        fault = f"utf-8: {exc.reason} at byte {begin + exc.start}"
+                if not piece:
+                    break
+    except (lzma.LZMAError, EOFError) as exc:
+        return "bad_xz", f"xz: {exc}", None
+    return ("bad_utf8", fault, n_bytes) if fault else ("ok", None, n_bytes)
 
 
 def decode_shard(content: bytes | None) -> tuple[str, str | None, int | None, str | None]:
-    """Decompress one xz file and decode it as strict UTF-8 with universal
-    newlines. Returns (status, reason, decompressed bytes, text); status is
-    'ok', 'bad_xz' (empty, truncated or not xz) or 'bad_utf8'."""
+    """(status, reason, decompressed bytes, text) of one xz file, by `decode_stream`."""
     if not content:
         return "bad_xz", "no such file" if content is None else "empty file", None, None
-    try:
-        raw = lzma.decompress(content, format=lzma.FORMAT_XZ)
-    except (lzma.LZMAError, EOFError) as exc:
-        return "bad_xz", f"xz: {exc}", None, None
-    try:
-        text = raw.decode("utf-8")
-    except UnicodeDecodeError as exc:
-        return "bad_utf8", f"utf-8: {exc.reason} at byte {exc.start}", len(raw), None
-    return "ok", None, len(raw), text.replace("\r\n", "\n").replace("\r", "\n")
+    pieces: list[str] = []
+    status, reason, n_bytes = decode_stream(io.BytesIO(content), pieces.append)
+    return status, reason, n_bytes, "".join(pieces) if status == "ok" else None
 
 
 DECODED_FIELDS = [("status", T.StringType()), ("reason", T.StringType()), ("n_bytes", T.LongType()),
@@ -126,8 +171,7 @@ def read_text_corpus(folder_log: DataFrame) -> DataFrame:
     strict UTF-8, universal newlines, a leading BOM kept as U+FEFF, nothing
     trimmed. Invalid UTF-8 fails the query naming the path. Decoding stays in
     the JVM."""
-    files = current_files(folder_log.select("path", "modification_time", "content"))
-    files = files.where(is_text_file(F.col("path")))
+    files = current_files(folder_log.where(is_text_file(F.col("path"))).select("path", "modification_time", "content"))
     err = F.raise_error(F.concat(F.lit("invalid UTF-8 in "), F.col("path")))
     # In a filter, the check also runs when the text isn't read.
     files = files.where(F.when(F.is_valid_utf8(F.col("content")), F.lit(True)).otherwise(err.cast("boolean")))
@@ -137,8 +181,7 @@ def read_text_corpus(folder_log: DataFrame) -> DataFrame:
 def shard_compression_report(folder_log: DataFrame) -> DataFrame:
     """Per listed shard: path, length, status, n_bytes (decompressed, null
     unless ok) and n_chars (code points after newline normalisation)."""
-    files = current_files(folder_log.select("path", "modification_time", "length", "content"))
-    files = files.where(is_shard(F.col("path")))
+    files = current_files(folder_log.where(is_shard(F.col("path"))).select("path", "modification_time", "length", "content"))
     decoded = decode_shards(files, keep=["length"])
     ok = F.col("status") == "ok"
     return decoded.select(
@@ -167,9 +210,8 @@ def file_history(folder_log: DataFrame) -> DataFrame:
     Repeated rows of one (path, modification_time) are copies and count once;
     `is_latest` marks the version the folder holds now. Each version is
     decoded once, so the history costs one pass over the shard bytes."""
-    versions = (folder_log.where(is_shard(F.col("path")))
-                .select("path", "modification_time", "length", "content")
-                .dropDuplicates(["path", "modification_time"]))
+    listed = folder_log.where(is_shard(F.col("path"))).select("path", "modification_time", "length", "content")
+    versions = current_files(listed, all_versions=True)
     decoded = decode_shards(versions, keep=["modification_time", "length"])
     newest = F.max("modification_time").over(Window.partitionBy("path"))
     return decoded.select("path", "modification_time", "length", "status",

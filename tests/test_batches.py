@@ -33,8 +33,8 @@ def test_position_profile_averages_to_the_split_losses(spark, sf001):
     from charloom.sources import checkpoints as ck
 
     model = ck.load_transformer(spark, sf001, "run_a", 999)
-    full = {r.split: r.loss for r in models.split_losses_many(
-        models._vocab_corpus(spark, sf001, model.vocab), [model]).collect()}
+    full = {r.split: r.loss for r in models.checkpoint_losses(
+        spark, sf001, "run_a", [999], models._vocab_corpus(spark, sf001, model.vocab).docs).collect()}
     prof = models.position_loss_profile(spark, sf001).collect()
     for split in ("train", "val"):
         mine = [r for r in prof if r.split == split]
@@ -63,6 +63,15 @@ def test_model_comparison_has_the_uniform_baseline(spark, sf001):
         assert any(m.startswith("step_") for m in mine)
 
 
+def test_loss_curve_is_the_same_with_one_checkpoint_at_a_time(spark, sf0001, monkeypatch):
+    together = sorted(models.loss_curve(spark, sf0001).collect())
+    monkeypatch.setattr(models, "GROUP_VALUES", 1)
+    apart = sorted(models.loss_curve(spark, sf0001).collect())
+    assert len(apart) > 1 and [r.step for r in apart] == [r.step for r in together]
+    for a, b in zip(apart, together):
+        assert math.isclose(a.train_loss, b.train_loss, rel_tol=1e-6) and math.isclose(a.val_loss, b.val_loss, rel_tol=1e-6)
+
+
 def test_too_small_split_fails_naming_it(spark):
     import pytest
 

@@ -35,8 +35,8 @@ def test_transformer_loss_estimate_is_close_to_the_full_mean(spark, sf001):
     from charloom.sources import checkpoints as ck
 
     model = ck.load_transformer(spark, sf001, "run_a", 999)
-    docs = models._vocab_corpus(spark, sf001, model.vocab)
-    full = {r.split: r.loss for r in models.split_losses_many(docs, [model]).collect()}
+    docs = models._vocab_corpus(spark, sf001, model.vocab).docs
+    full = {r.split: r.loss for r in models.checkpoint_losses(spark, sf001, "run_a", [999], docs).collect()}
     est = {r.split: r for r in models.estimate_loss_transformer(spark, sf001).collect()}
     assert set(est) == set(full) == {"train", "val"}
     for split, r in est.items():

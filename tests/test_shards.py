@@ -166,3 +166,52 @@ def test_file_history_keeps_every_rewrite_once(spark):
            for r in shard_src.file_history(log).collect()}
     assert got == {("landing/a.xz", t0): ("ok", 10, False), ("landing/a.xz", t1): ("bad_xz", None, True),
                    ("landing/_e.xz", t1): ("bad_xz", None, True)}
+
+
+@pytest.mark.parametrize("copies", [0, 1])
+@pytest.mark.parametrize("sent", [shard_src.SENT_VERSIONS, 0])
+def test_newest_files_are_found_without_shuffling_replaced_ones(spark, monkeypatch, copies, sent):
+    import datetime as dt
+
+    # Made-up folder log: every third file was rewritten once, every sixth twice.
+    monkeypatch.setattr(shard_src, "SENT_VERSIONS", sent)
+    day = dt.datetime(2026, 3, 1)
+    rows = [(f"landing/{i}.xz", day + dt.timedelta(v), f"{i} {v}") for i in range(60) for v in range(1 + (i % 3 == 0) + (i % 6 == 0))]
+    log = spark.createDataFrame(rows + rows[:5] * copies, "path string, modification_time timestamp, content string")
+    files = shard_src.current_files(log)
+    assert sorted(r.content for r in files.collect()) == sorted({r[0]: r[2] for r in rows}.values())
+    assert shard_src.current_files(log, all_versions=True).count() == len(rows)
+    if sent and not copies:
+        plan = files._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.splitlines()[0].startswith("Join LeftAnti")
+
+
+def test_pieces_of_a_shard_decode_like_the_whole(monkeypatch):
+    import io
+
+    monkeypatch.setattr(shard_src, "PIECE_BYTES", 3)
+    whole = "a\r\n\rü\r\r\n日本\U0001f600x\r".encode()
+    packed = lzma.compress(whole)
+    for content in (packed, packed + lzma.compress(b"\nmore"), packed[:-9], packed[:20], b"no xz", lzma.compress(b""),
+                    lzma.compress(whole[:-4]), lzma.compress(b"abcd\xff" + whole), lzma.compress(b"\xff" * 99)[:-8]):
+        status, raw, text = _decode(content)
+        pieces = []
+        found = shard_src.decode_stream(io.BytesIO(content), pieces.append)
+        assert (found[0], found[2]) == (status, None if raw is None else len(raw))
+        assert text is None or "".join(pieces) == text
+        assert shard_src.decode_shard(content)[3] == text
+    assert "at byte 4" in shard_src.decode_shard(lzma.compress(b"abcd\xff"))[1]
+
+
+def test_a_large_shard_is_exported_in_little_memory(tmp_path):
+    import tracemalloc
+
+    from charloom.plans import folders
+
+    (tmp_path / "big.xz").write_bytes(lzma.compress(b"tra la la\r\n" * 6_000_000, preset=0))
+    tracemalloc.start()
+    n_bytes, chars = folders._write_text(str(tmp_path / "big.xz"), str(tmp_path / "big.txt"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_bytes == os.path.getsize(tmp_path / "big.txt") == 60_000_000 and chars == set("tra l\n")
+    assert peak < 20_000_000
