@@ -22,8 +22,8 @@ from charloom.llm.texts import slices, text_bytes
 from charloom.sources.tables import read_table
 
 #: Words that a task numbers at once. A larger chunk repeats fewer distinct words in
-#: the shuffle; this one takes about 100 MB of a task's memory.
-CHUNK_WORDS = 2_000_000
+#: the shuffle, but takes more of a task's memory.
+CHUNK_WORDS = 500_000
 
 
 def _pack(values: np.ndarray) -> bytes:
