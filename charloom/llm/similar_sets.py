@@ -12,6 +12,10 @@ Jaccard similarity of at least 0.75, and the groups that such links form.
    similar set are opened and compared set by set.
 3. An opened group gives links that join what isn't joined yet, never all pairs,
    so its output is at most as long as its input. Components follow from them.
+4. Groups are first compared within themselves, then by one set of each component
+   found. A large cluster of near copies has become one component by then. Sets
+   only open groups that hold their shingles in a larger component than their own,
+   so that a cluster is opened by the few sets outside and opens nothing itself.
 
 The result is exact up to collisions of hashes of 48 bits or more.
 """
@@ -238,8 +242,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         _gather, "doc_id long, n_shingles long, set_key long, shared array<long>").write.parquet(f"{folder}/documents")
     rows = spark.read.parquet(f"{folder}/documents")
 
-    _group_sets(rows).write.parquet(f"{folder}/sets")
-    roots = connected_components(_links(spark.read.parquet(f"{folder}/sets")))
+    _distinct_sets(rows).write.parquet(f"{folder}/sets")
+    roots = _similar_components(spark.read.parquet(f"{folder}/sets"), folder)
 
     named = rows.select("doc_id", "n_shingles", "set_key").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_key").alias("root"))
@@ -250,28 +254,58 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("first", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _group_sets(rows: DataFrame) -> DataFrame:
-    """Distinct sets that could be similar to another, partitioned into groups of about GROUP_SETS."""
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """Distinct sets that could be similar to another: `set_key, n, shared, common`."""
     sets = rows.where("shared is not null").groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("shared").alias("shared"))
-    sets = sets.withColumn("common", F.element_at("shared", -1))
+    return sets.withColumn("common", F.element_at("shared", -1))
+
+
+def _grouped(sets: DataFrame) -> DataFrame:
+    """Sets with one common shingle in groups of about GROUP_SETS: adds `group_id`."""
     sizes = sets.groupBy("common").agg(F.ceil(F.count("*") / GROUP_SETS).alias("pieces")).where("pieces > 1")
     return sets.join(sizes, "common", "left").select(
         "set_key", "n", "shared",
         F.xxhash64("common", F.pmod(F.xxhash64("set_key"), F.coalesce("pieces", F.lit(1)))).alias("group_id"))
 
 
+def _similar_components(sets: DataFrame, folder: str) -> DataFrame:
+    """`node, root` of every set that is similar to another."""
+    spark = sets.sparkSession
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    grouped = store(_grouped(sets), "groups")
+    links = store(grouped.withColumn("member", F.lit(True)).groupBy("group_id").applyInArrow(_open_group, "a long, b long"), "links-0")
+    for step in (1, 2):
+        roots = store(connected_components(links).withColumnRenamed("node", "set_key"), f"roots-{step}")
+        weights = roots.join(roots.groupBy("root").agg(F.count("*").alias("size")), "root")
+        component = F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("root", "set_key").alias("root"))
+        placed = store(grouped.join(weights, "set_key", "left").select(*grouped.columns, component.alias("component")), f"placed-{step}")
+        # A component's root is the smallest key of its sets, so that one set stands for each component at first.
+        links = links.union(store(_links(placed.where("set_key = component.root") if step == 1 else placed), f"links-{step}"))
+    return connected_components(links)
+
+
 def _links(sets: DataFrame) -> DataFrame:
-    """Links that join all similar sets, by way of the groups' unions of shingles."""
-    union = sets.select("group_id", F.explode("shared").alias("token")).distinct()
+    """Links between components, by way of the groups' unions of shingles."""
     # A similar set lacks at most `spare` of these shingles, so it has `need` of the first spare + need.
     spare = F.floor(F.col("n") * (100 - THRESHOLD) / 100) - (F.col("n") - F.size("shared"))
     probes = sets.withColumn("spare", spare).withColumn("need", F.least(F.lit(PROBES), F.size("shared") - F.col("spare"))).select(
-        "set_key", "need", F.col("group_id").alias("own"), F.explode(F.slice("shared", F.lit(1), (F.col("spare") + F.col("need")).cast("int"))).alias("token"))
-    opened = (probes.join(union, "token").where("group_id < own").groupBy("set_key", "group_id")
+        "set_key", "need", F.col("group_id").alias("own"), F.col("component").alias("of"),
+        F.explode(F.slice("shared", F.lit(1), (F.col("spare") + F.col("need")).cast("int"))).alias("token"))
+    held = sets.select("group_id", "component", F.explode("shared").alias("token")).groupBy("group_id", "token").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"))
+    several = held.groupBy("token").agg(F.min("least").alias("first"), F.max("most").alias("last")).where("first != last")
+    union = held.join(several.select("token"), "token")
+    opened = (probes.join(union, (probes.token == union.token) & (F.col("group_id") != F.col("own")) & (F.col("of") < F.col("most")))
+              .groupBy("set_key", "group_id")
               .agg(F.count("*").alias("hits"), F.first("need").alias("need")).where("hits >= need").select("set_key", "group_id"))
     members = sets.select("group_id", "set_key", "n", "shared", F.lit(True).alias("member"))
     queries = opened.join(sets.drop("group_id"), "set_key").select("group_id", "set_key", "n", "shared", F.lit(False).alias("member"))
-    return members.union(queries).groupBy("group_id").applyInArrow(_open_group, "a long, b long")
+    wanted = members.join(opened.select("group_id").distinct(), "group_id", "left_semi")
+    return wanted.union(queries).groupBy("group_id").applyInArrow(_open_group, "a long, b long")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

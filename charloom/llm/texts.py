@@ -7,6 +7,7 @@ equal words have equal hashes everywhere, on every executor.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -172,6 +173,14 @@ def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iter
         a = b
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since the process lives on for other tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_texts(docs: DataFrame, results: str, work: Callable[[pa.Array], list], keep: list[str] | None = None,
               text: str = "text") -> DataFrame:
     """Add result columns that `work` computes from slices of a text column.
@@ -182,15 +191,20 @@ def map_texts(docs: DataFrame, results: str, work: Callable[[pa.Array], list], k
     fields = T.StructType.fromDDL(results).fields
     names = {f.name for f in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c not in names]
+    # A text that is kept is sent to Python once.
+    inside = text in kept and isinstance(docs.schema[text].dataType, T.StringType)
     source = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept]).alias("kept"),
-                         F.col(f"`{text}`").cast("string").alias("text"))
+                         *[] if inside else [F.col(f"`{text}`").cast("string").alias("text")])
     schema = T.StructType([source.schema["kept"], *fields])
 
     def run(batches):
         for batch in batches:
+            if inside:
+                batch = pa.RecordBatch.from_arrays([batch.column(0), batch.column(0).field(1 + kept.index(text))], ["kept", "text"])
             for piece in slices(batch, 1):
                 columns = [c if isinstance(c, pa.Array) else pa.array(c) for c in work(piece.column(1))]
                 yield pa.RecordBatch.from_arrays([piece.column(0), *columns], ["kept", *[f.name for f in fields]])
+        release_memory()
 
     return source.mapInArrow(run, schema).select(*[F.col(f"kept.`{c}`") for c in kept], *[f.name for f in fields])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from charloom.llm.pieces import Pieces, encode_pieces, join_ids, load_tokenizer, runs
-from charloom.llm.texts import slices, text_bytes
+from charloom.llm.texts import release_memory, slices, text_bytes
 from charloom.sources.tables import read_table
 
 #: Words that a task numbers at once. A larger chunk repeats fewer distinct words in
@@ -76,6 +76,7 @@ def _chunks(batches, distinct: bool):
                 number, chunk, empty = number + 1, _Chunk(), True
     if not empty:
         yield number, chunk
+    release_memory()
 
 
 def _distinct_words(bits: int):
