@@ -7,8 +7,10 @@ requests are answered by a range join on 64 KiB byte buckets. The requests are
 few (a parameter); each request overlaps at most length + 1 non-empty
 documents, which bounds the matched pairs by requests * (length + 1). When
 that bound is under BROADCAST_PAIRS the requests and the matched pairs are
-broadcast, so the document table is scanned once with no shuffle of its text;
-above it both joins are left to the planner's shuffle joins.
+broadcast, so the document table is scanned once with no shuffle of its text.
+Above it both joins are shuffle joins, but texts that no request touches are
+dropped before they are shuffled, as long as the touched documents' ids can be
+sent to the tasks.
 """
 
 from __future__ import annotations
@@ -18,11 +20,14 @@ from pyspark.sql import functions as F
 
 from charloom.functions.text import n_bytes
 from charloom.operators.ordering import ordered_prefix
+from charloom.session import new_scratch_dir
 
 BUCKET_BYTES = 1 << 16
 CHUNK_BYTES = 32 * 128 - 1
 # Largest proven bound on matched (request, document) pairs that is broadcast.
 BROADCAST_PAIRS = 2_000_000
+# Most ids of requested documents that are broadcast, to filter the texts.
+SENT_DOCUMENTS = 5_000_000
 
 
 def document_offsets(docs: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -61,7 +66,15 @@ def read_chunks(docs: DataFrame, offsets: DataFrame, requests: DataFrame, length
     pairs = (doc_b.join(bc(req_b), ["split", "b"])
              .where((lo < hi) & (F.col("b") == F.floor(lo / BUCKET_BYTES)))
              .select("split", "chunk_id", "byte_start", "doc_id", "byte_offset", lo.alias("lo"), hi.alias("hi")))
-    pieces = docs.select("doc_id", "text").join(bc(pairs), "doc_id").select(
+    texts = docs.select("doc_id", "text")
+    if not small:
+        path = new_scratch_dir(docs.sparkSession, "requested-pieces")
+        pairs.write.parquet(path)
+        pairs = docs.sparkSession.read.parquet(path)
+        wanted = pairs.select("doc_id").distinct()
+        if wanted.count() <= SENT_DOCUMENTS:
+            texts = texts.join(F.broadcast(wanted), "doc_id", "left_semi")
+    pieces = texts.join(bc(pairs), "doc_id").select(
         "split", "chunk_id", "byte_start", "byte_offset",
         F.substring(F.encode("text", "UTF-8"), (F.col("lo") - F.col("byte_offset") + 1).cast("int"),
                     (F.col("hi") - F.col("lo")).cast("int")).alias("piece"))
