@@ -8,6 +8,7 @@ before wrote, so a failed run can go on from the last finished stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,26 +22,35 @@ from charloom.session import new_scratch_dir
 from charloom.sources.tables import read_table
 
 
+def _keeping_columns(docs: DataFrame, results: list[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `work` makes of the documents, with exactly their columns. Those named like
+    one of its result columns have another name in the meantime."""
+    aside = {c: f"{c} of the document" for c in docs.columns if c in results}
+    return work(docs.withColumnsRenamed(aside)).select(*[F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the model, learnt from `labels`, doesn't call toxic. Null and empty texts stay."""
     model = fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return score_texts(docs, model).where("predicted = 0").select(docs.columns)
+    return _keeping_columns(docs, ["score", "predicted"], lambda d: score_texts(d, model).where("predicted = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones, and one copy of repeated rows."""
-    kept = similar_groups(docs).where("doc_id <=> component_id").select("doc_id").distinct().withColumnRenamed("doc_id", "kept_id")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = similar_groups(docs).where("doc_id <=> component_id").select("doc_id").distinct().alias("kept")
+    return docs.alias("all").join(kept, F.col("all.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents without a passage of a `benchmark` item."""
-    return find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).where("size(hits) = 0").select(docs.columns)
+    """Keep documents without a passage of a `benchmark` item. Null and empty texts stay."""
+    items = read_table(spark, sf_dir, "benchmark")
+    return _keeping_columns(docs, ["n_words", "hits", "items"], lambda d: find_benchmark_passages(d, items).where("size(hits) = 0"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets replaced by a mark and n_chars counted anew."""
-    return redact(docs, fit_on_sample(docs)).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    blanked = _keeping_columns(docs, ["secrets"], lambda d: redact(d, fit_on_sample(d)))
+    return blanked.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
