@@ -35,3 +35,9 @@ def test_stages_on_made_up_documents(spark, odd_docs, tmp_path):
 def test_whole_run_on_nulls_and_repeated_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert corpus_pipeline.run(spark, folder).columns == ["doc_id", "n_tokens", "ids"]
+
+
+def test_columns_named_like_results_stay(spark):
+    docs = spark.createDataFrame([(1, "a", "mine", 5)], "doc_id long, text string, score string, hits int")
+    out = corpus_pipeline._keeping_columns(docs, ["score", "hits"], lambda d: d.selectExpr("*", "0.5 score", "9 hits"))
+    assert out.columns == docs.columns and out.collect() == docs.collect()
