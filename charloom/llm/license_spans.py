@@ -1,10 +1,11 @@
 """License scan by voting on diagonals, in SQL functions only.
 
-A text's rolling hashes of two neighbouring words are joined to their places in the
-templates. Places that agree on `text position - template position` lie on one
-diagonal; a diagonal's votes say how much of the template stands there. Neighbouring
-diagonals merge when a word was put in or left out, and the merged span is verified
-against the template's length. Templates are few and fixed, so they are broadcast.
+A text's rolling hashes of two and of three neighbouring words are joined to their
+places in the templates. Places that agree on `text position - template position` lie
+on one diagonal; a diagonal's votes say which words of the template stand there.
+Neighbouring diagonals merge when words were put in or left out. A merged span is
+verified: it must hold enough different words of the template, and not be much longer
+than the template. Templates are few and fixed, so they are broadcast.
 """
 
 from __future__ import annotations
@@ -12,22 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from charloom.llm.license_texts import NOTICES, PHRASES, TEXTS
 from charloom.sources.tables import read_table
 
-#: Names of licenses: every word must stand there, in order.
-PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Sentences that license notices hold: most of their words must stand there.
-NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "licensed under the gnu general public license version 3": "gpl-3.0",
-    "released under the mit license": "mit-notice",
-    "licensed under cc by nc 4 0": "cc-by-nc-4.0",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit-text",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl-text",
-}
-#: Share of a notice's word pairs that must vote, and how far diagonals may lie apart.
-SHARE, DRIFT = 0.7, 2
+#: Share of a notice's or text's words that must stand in a span, which may be longer by
+#: the inverse of it, and how far neighbouring diagonals may lie apart.
+SHARE, DRIFT = 0.7, 4
 #: Everything but digits, lower-case letters and non-ASCII characters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -38,18 +29,27 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.translate(F.coalesce(text.cast("string"), F.lit("")), capitals, capitals.lower()), SEPARATORS), lambda w: w != "")
 
 
-def template_places(spark: SparkSession) -> DataFrame:
-    """`gram, template, place, label, pairs, exact`: where each pair of words stands in the templates.
-    The row with template -1 stands for a text itself, so that one without a match is kept."""
-    rows = [(i, label, t, t in PHRASES) for i, (t, label) in enumerate({**PHRASES, **NOTICES}.items())]
-    words = spark.createDataFrame(rows, "template int, label string, text string, exact boolean").withColumn("words", F.split("text", " "))
-    pairs = words.select("template", "label", "exact", (F.size("words") - 1).alias("pairs"), F.posexplode(_grams(F.col("words"))).alias("place", "gram"))
-    return pairs.union(spark.range(1).select(F.lit(-1), F.lit(""), F.lit(False), F.lit(0), F.lit(0), F.lit(0).cast("long")))
+def _with_grams(texts: DataFrame) -> DataFrame:
+    """A row for each run of `size` two or three words: the hash `gram` and its first word `at`.
+    One more row, of size 0 at -1, stands for the text itself. `words` becomes their number `n`."""
+    words, others = F.col("words"), [c for c in texts.columns if c not in ("words", "pairs")]
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    triples = F.zip_with("pairs", F.slice(words, 3, F.greatest(F.size(words), F.lit(1))), lambda p, c: F.when(c.isNotNull(), F.xxhash64(p, c)))
+    runs = texts.withColumn("pairs", pairs).select(
+        *others, F.size("words").alias("n"), F.posexplode(F.concat(F.array(F.lit(0).cast("long")), "pairs", triples)).alias("i", "gram"))
+    return runs.where("gram is not null").select(
+        *others, "n", "gram", F.expr("case when i = 0 then 0 when i <= n then 2 else 3 end").alias("size"),
+        F.expr("case when i <= n then i - 1 else i - n - 1 end").alias("at"))
 
 
-def _grams(words: Column) -> Column:
-    return F.when(F.size(words) < 2, F.array().cast("array<bigint>")).otherwise(
-        F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)))
+def template_places(spark: SparkSession) -> DataFrame:
+    """`gram, template, label, exact, length, size, place`: where each run of words stands in the templates.
+    The row with template -1 stands for a text itself, so that one without a match is kept."""
+    rows = [(label, text, True) for text, label in PHRASES.items()] + [(label, text, False) for label, text in {**NOTICES, **TEXTS}.items()]
+    templates = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "template int, label string, text string, exact boolean")
+    runs = _with_grams(templates.select("template", "label", "exact", words_of(F.col("text")).alias("words"))).where("size = least(n, 3)")
+    return runs.select("gram", "template", "label", "exact", F.col("n").alias("length"), "size", F.col("at").alias("place")).union(
+        spark.range(1).select(F.lit(0).cast("long"), F.lit(-1), F.lit(""), F.lit(False), F.lit(0), F.lit(0), F.lit(0)))
 
 
 def find_licenses(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -61,26 +61,28 @@ def find_licenses(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     spark = docs.sparkSession
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("n_words", "licenses")]
     source = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in kept]).alias("kept"), F.monotonically_increasing_id().alias("row"), words_of(F.col("text")).alias("words"))
-    # Place -1 holds the text's own row, with its number of words.
-    pairs = source.select("row", "kept", F.size("words").alias("n"), F.posexplode(F.concat(F.array(F.lit(0).cast("long")), _grams(F.col("words")))).alias("at", "gram"))
-    hits = pairs.join(F.broadcast(template_places(spark)), "gram").where("(at = 0) = (template = -1)")
+    hits = _with_grams(source).join(F.broadcast(template_places(spark)), ["gram", "size"])
     own = F.col("template") == -1
-    hits = hits.select("row", F.when(own, F.col("kept")).alias("kept"), F.when(own, F.col("n")).alias("n"), "template", "label", "pairs", "exact", "place",
-                       (F.col("at") - 1).alias("at"), (F.col("at") - 1 - F.col("place")).alias("diagonal"))
+    hits = hits.select("row", F.when(own, F.col("kept")).alias("kept"), F.when(own, F.col("n")).alias("n"), "template", "label", "length", "exact", "size",
+                       "place", "at", (F.col("at") - F.col("place")).alias("diagonal"))
+    about = [F.first("kept", True).alias("kept"), F.first("n", True).alias("n"), *[F.first(c).alias(c) for c in ("label", "length", "exact", "size")]]
+    # A diagonal has each place of the template once at most.
     votes = hits.groupBy("row", "template", "diagonal").agg(
-        F.first("kept", True).alias("kept"), F.first("n", True).alias("n"), F.first("label").alias("label"), F.first("pairs").alias("pairs"), F.first("exact").alias("exact"),
-        F.countDistinct("place").alias("votes"), F.min("at").alias("first"), (F.max("at") + 1).alias("last"))
-    # Notices: a diagonal joins the one before it if it lies within DRIFT.
+        *about, F.collect_set("place").alias("places"), F.min("at").alias("first"), F.max(F.col("at") + F.col("size") - 1).alias("last"))
+    # Notices and texts: a diagonal joins the one before it if it lies within DRIFT.
     near = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(near) > DRIFT) | F.lag("diagonal").over(near).isNull()
     merged = votes.withColumn("group", F.sum(apart.cast("int")).over(near)).groupBy("row", "template", "group").agg(
-        F.first("kept", True).alias("kept"), F.first("n", True).alias("n"), F.first("label").alias("label"), F.first("exact").alias("exact"),
-        F.least(F.lit(1.0), F.sum("votes") / F.greatest(F.first("pairs"), F.lit(1))).alias("share"), F.min("first").alias("first"), F.max("last").alias("last"))
-    found = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(SHARE)
+        *about, F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"), F.min("first").alias("first"), F.max("last").alias("last"))
+    # A template's word counts once, whichever runs and diagonals it was found by.
+    words = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + F.col("size") - 1))))
+    merged = merged.withColumn("share", F.when(F.col("template") >= 0, F.size(words) / F.col("length")))
+    least = F.when(F.col("exact"), 1.0).otherwise(SHARE)
+    found = (F.col("share") >= least) & ((F.col("last") - F.col("first") + 1) * least <= F.col("length"))
     span = F.struct(F.col("first").cast("long").alias("first"), F.col("last").cast("long").alias("last"), "label", "exact", "share")
     return merged.groupBy("row").agg(
         F.first("kept", True).alias("kept"), F.max("n").cast("long").alias("n_words"),
-        F.array_sort(F.collect_list(F.when((F.col("template") >= 0) & found, span))).alias("licenses")).select(*[F.col(f"kept.`{c}`") for c in kept], "n_words", "licenses")
+        F.array_sort(F.collect_list(F.when(found, span))).alias("licenses")).select(*[F.col(f"kept.`{c}`") for c in kept], "n_words", "licenses")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
