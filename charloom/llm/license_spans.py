@@ -32,14 +32,14 @@ def words_of(text: Column) -> Column:
 def _with_grams(texts: DataFrame) -> DataFrame:
     """A row for each run of `size` two or three words: the hash `gram` and its first word `at`.
     One more row, of size 0 at -1, stands for the text itself. `words` becomes their number `n`."""
-    words, others = F.col("words"), [c for c in texts.columns if c not in ("words", "pairs")]
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    triples = F.zip_with("pairs", F.slice(words, 3, F.greatest(F.size(words), F.lit(1))), lambda p, c: F.when(c.isNotNull(), F.xxhash64(p, c)))
-    runs = texts.withColumn("pairs", pairs).select(
-        *others, F.size("words").alias("n"), F.posexplode(F.concat(F.array(F.lit(0).cast("long")), "pairs", triples)).alias("i", "gram"))
-    return runs.where("gram is not null").select(
-        *others, "n", "gram", F.expr("case when i = 0 then 0 when i <= n then 2 else 3 end").alias("size"),
-        F.expr("case when i <= n then i - 1 else i - n - 1 end").alias("at"))
+    others = [c for c in texts.columns if c != "words"]
+    # Shifted copies of the words side by side: their hashes are then taken in compiled code, row by row.
+    shifted = F.arrays_zip(F.concat(F.array(F.lit("")), "words"), "words", F.slice("words", 2, (1 << 31) - 1)).cast("array<struct<a:string,b:string,c:string>>")
+    runs = texts.select(*others, F.size("words").alias("n"), F.posexplode(shifted).alias("i", "w")).select(
+        *others, "n", (F.col("i") - 1).alias("at"), "w.*")
+    grams = F.when(F.col("at") < 0, F.array(F.struct(F.lit(0).alias("size"), F.lit(0).cast("long").alias("gram")))).otherwise(F.array(
+        F.struct(F.lit(2).alias("size"), F.xxhash64("a", "b").alias("gram")), F.struct(F.lit(3).alias("size"), F.xxhash64("a", "b", "c").alias("gram"))))
+    return runs.select(*others, "n", "at", F.inline(grams)).where("at + size <= n")
 
 
 def template_places(spark: SparkSession) -> DataFrame:
