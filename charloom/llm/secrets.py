@@ -1,25 +1,26 @@
 """Secret scan: patterns, and a linear-chain conditional random field beside them.
 
 The patterns find assigned values, cloud access keys and long hexadecimal runs.
-The field reads the tokens around every longer run of value characters, with
-digits or without, and tags each as the beginning of a secret, inside one, or outside, from
-its shape, its neighbours and the file it stands in; Viterbi finds the best tags.
-It learns from what the patterns find in a bounded sample, and so recognises
-secrets in the same surroundings whose names or separators no pattern lists.
+The field tags every token of a text as the beginning of a secret, inside one, or
+outside, from its shape, its neighbours and the file it stands in; Viterbi finds the
+best tags, in blocks that overlap. It learns from what the patterns find in a bounded
+sample, and so recognises secrets in the same surroundings whose names, separators or
+characters no pattern lists.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charloom.llm.texts import map_texts
+from charloom.llm.texts import MULTIPLIER, NOT_SPACE, Words, map_texts, mix, text_bytes
 from charloom.sources.tables import read_table
 
 #: Kind, pattern, the group that must be long enough, and its least length.
@@ -32,15 +33,32 @@ KINDS = [kind for kind, *_ in PATTERNS] + ["field"]
 #: Equal to the pattern of the same name with its least length, but skips short runs faster.
 _LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}+")
 
-_VALUE = "A-Za-z0-9+/_.=-"
-_TOKEN = re.compile(r"[A-Za-z0-9+/_.-]+=*|[^\W0-9A-Za-z_]+|[^\s\w]")
-#: Shorter runs are no secrets; text read on either side of a run.
-LEAST, BEFORE, AFTER = 12, 40, 16
-_LONG_RUN = re.compile(rf"(?<![{_VALUE}])[{_VALUE}]{{{LEAST},}}+")
+#: The patterns on UTF-8 bytes, where they match as they do in text; the field learns from their finds.
+_ASSIGN, _ACCESS = (re.compile(p.pattern.encode(), re.I if p.flags & re.I else 0) for _, p, _, _ in PATTERNS[:2])
+_HEX_BYTES = re.compile(_LONG_HEX.pattern.encode())
+#: Characters of the random values that stand in for assigned ones in half of the examples.
+_MARKS = "!@#$%^&*?~_-+/|."
+_ALPHABETS = (string.digits + string.ascii_letters, string.digits + string.ascii_letters + _MARKS, string.digits + string.ascii_lowercase + _MARKS)
+#: Tokens are runs of anything but white space and these.
+DELIMITERS = b"\"'`:=,;()[]{}<>"
+_TOKEN = NOT_SPACE & ~np.isin(np.arange(256), list(DELIMITERS))
+_BYTE = np.arange(256)
+_DIGIT, _UPPER, _LOWER = ((_BYTE >= a) & (_BYTE <= b) for a, b in ((48, 57), (65, 90), (97, 122)))
+_HEX = _DIGIT | (_BYTE >= 97) & (_BYTE <= 102)
+_FOREIGN = _BYTE > 127
+_CLASS = (_DIGIT + 2 * _UPPER + 3 * _LOWER + 4 * _FOREIGN).astype(np.uint8)
+#: Tells apart what stands between two tokens: the sum of these values of its delimiters.
+_GAP = np.zeros(256, np.uint16)
+_GAP[list(DELIMITERS)] = [(i + 1) ** 4 % 65521 for i in range(len(DELIMITERS))]
+_LENGTHS = [3, 5, 7, 9, 12, 16, 20, 28, 40, 64, 128, 512]
+
 FEATURES = 1 << 13
-TAGS = ("outside", "begin", "inside")
-#: Texts of the training sample, those with the smallest hash of their id; a longer context is cut for it.
-SAMPLE_ROWS, SAMPLE_CONTEXTS, CONTEXT_TOKENS = 20_000, 4000, 64
+#: Columns of features that name neighbouring words.
+_NAMES = [6, 7, 8, 9, 12]
+#: Tokens that are decoded at once, and those read before and behind them.
+BLOCK, MARGIN = 96, 16
+#: Texts of the training sample, those with the smallest hashes; examples of each kind, and their tokens.
+SAMPLE_ROWS, SAMPLE_EXAMPLES, EXAMPLE_TOKENS = 20_000, 1000, 64
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -53,78 +71,108 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def contexts(text: str) -> list[list[tuple[int, int]]]:
-    """Token positions around each run of value characters that is long enough; close ones are read together."""
-    ranges = []
-    for m in _LONG_RUN.finditer(text):
-        a, b = max(0, m.start() - BEFORE), min(len(text), m.end() + AFTER)
-        if ranges and a <= ranges[-1][1]:
-            ranges[-1][1] = b
-        else:
-            ranges.append([a, b])
-    return [[(m.start(), m.end()) for m in _TOKEN.finditer(text, a, b)] for a, b in ranges]
-
-
-def _feature(name: str) -> int:
-    return zlib.crc32(name.encode("utf-8", "replace")) % FEATURES
-
-
-@lru_cache(1 << 16)
-def _describe(head: str) -> tuple[str, list[int], list[int]]:
-    """Of a token's first 64 characters: its word, the features of its shape, and those it gives to
-    the tokens three, two and one behind it and the one before it."""
-    shape = re.sub(r"(.)\1+", r"\1", "".join("0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in head))[:8]
-    length, word = len(head).bit_length(), head[:24].lower()
-    own = [f"shape {shape}", f"length {length}", f"distinct {len(set(head)) // 5}", f"hex {not head.strip('0123456789abcdef')} {length}",
-           f"digits {sum(c.isdigit() for c in head) * 4 // max(1, len(head))}"]
-    return word, [_feature(x) for x in own], [_feature(f"{d} {word}") for d in (-3, -2, -1, 1)]
-
-
-def file_features(text: str) -> list[int]:
-    return [_feature(f"file code {any(x in text for x in ('{', '=', ';'))}"), _feature(f"file size {len(text).bit_length() // 3}"), _feature("all")]
-
-
-def features(text: str, tokens: list[tuple[int, int]], file: list[int]) -> list[list[int]]:
-    """Hashed features of each token: its own shape, the words around it, and the file's."""
-    own, edge = [_describe(text[a:min(b, a + 64)]) for a, b in tokens], _describe("-")
-    row = [edge, edge, edge, *own, edge]
-    return [[*x[1], c[2][0], b[2][1], a[2][2], d[2][3], _feature(f"pair {b[0]} {a[0]}"), *file]
-            for c, b, a, x, d in zip(row, row[1:], row[2:], own, row[4:])]
+def read_tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The tokens of some texts, and a row of hashed features for each: its own shape, the words
+    around it, what stands between them, and the file's."""
+    words = Words(texts, _TOKEN, fold=True)
+    n = len(words.hash)
+    if not n:
+        return words, np.empty((0, 0), np.uint16)
+    data, cuts = np.append(words.data, np.uint8(0)), np.stack([words.start, words.end], 1).ravel()
+    count = lambda flags: np.add.reduceat(flags, cuts, dtype=np.int64)
+    digits, upper, lower, foreign, hexes = (count(flag[data])[::2] for flag in (_DIGIT, _UPPER, _LOWER, _FOREIGN, _HEX))
+    kinds = _CLASS[data]
+    turns = count(np.append(False, kinds[1:] != kinds[:-1]))[::2]
+    length = words.end - words.start
+    size = np.searchsorted(_LENGTHS, length)
+    marks = length - digits - upper - lower - foreign
+    shape = (digits > 0) + 2 * (upper > 0) + 4 * (lower > 0) + 8 * (marks > 0) + 16 * (foreign > 0)
+
+    def beside(values: np.ndarray, step: int) -> np.ndarray:
+        """The value of the token `step` places on; 1 where the text has none."""
+        out = np.ones(n, np.uint64)
+        a, b = (slice(step, None), slice(None, -step)) if step > 0 else (slice(None, step), slice(-step, None))
+        out[b] = np.where(words.row[a] == words.row[b], values[a], np.uint64(1))
+        return out
+
+    gap = count(_GAP[data])[1::2].astype(np.uint64)
+    before, last = beside(gap, -1), beside(words.hash, -1)
+    _, offsets = text_bytes(texts)
+    code = np.flatnonzero(np.isin(words.data, list(b"{=;")))
+    is_code = np.diff(np.searchsorted(code, offsets)) > 0
+    found = [(shape, size), (size,), (digits * 5 // length, shape), (turns * 6 // length, size), (hexes == length, size), (shape, before),
+             (last,), (beside(words.hash, -2),), (beside(words.hash, -3),), (beside(words.hash, 1),), (before,), (np.where(beside(words.hash, 1) == 1, 1, gap),),
+             (last, before), (is_code[words.row], shape), (np.log2(np.diff(offsets) + 1).astype(int)[words.row] // 3,), (np.zeros(n, int),)]
+    out = np.empty((n, len(found)), np.uint16)
+    for i, parts in enumerate(found):
+        value = np.full(n, i + 1, np.uint64)
+        for part in parts:
+            value = mix(value * np.uint64(MULTIPLIER) + part.astype(np.uint64))
+        out[:, i] = value % np.uint64(FEATURES)
+    return words, out
 
 
 class Field:
-    """Weights of features by tag, and of one tag behind another."""
+    """Weights of features by tag (outside, begin, inside), and of one tag behind another."""
 
     def __init__(self, weights: np.ndarray, steps: np.ndarray):
         self.weights, self.steps = weights, steps
         #: The most that a token's tag can gain by its steps, against staying outside.
         self.gain = steps[:, 1:].max() + max(0.0, steps[1:, 0].max() - steps[0, 0]) - steps[0, 0]
 
-    def scores(self, found: list[list[int]]) -> np.ndarray:
-        """Each token's score by tag."""
-        return np.concatenate([self.weights[np.array(found[i:i + 4096])].sum(1) for i in range(0, len(found), 4096)])
-
-    def decode(self, scores: np.ndarray) -> list[int]:
-        """The best tags, by Viterbi; no secret begins with its inside."""
-        scores, into = scores.tolist(), self.steps.T.tolist()
-        best, back = [scores[0][0], scores[0][1], scores[0][2] - 1e9], []
-        for s in scores[1:]:
-            ways = [[x + y for x, y in zip(best, step)] for step in into]
-            best = [max(w) for w in ways]
-            back.append([w.index(m) for w, m in zip(ways, best)])
-            best = [x + y for x, y in zip(best, s)]
-        tags = [best.index(max(best))]
-        for b in reversed(back):
-            tags.append(b[tags[-1]])
-        return tags[::-1]
-
-
-def fit(examples: list[tuple[list[list[int]], list[int]]], epochs: int = 60) -> Field | None:
-    """Maximum likelihood by Adagrad over all contexts at once; none without a secret among them."""
-    if not any(1 in tags for _, tags in examples):
+    def tags(self, row: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """The best tag of each token, by Viterbi over blocks with a margin on either side."""
+        n, tags = len(row), np.zeros(len(row), np.int8)
+        if not n:
+            return tags
+        scores = np.concatenate([self.weights[found[i:i + 4096]].sum(1) for i in range(0, n, 4096)])
+        # Where no token could gain by leaving the outside, the best tags are all outside.
+        able = np.append(0, np.cumsum(scores[:, 1:].max(1) - scores[:, 0] + self.gain >= 0))
+        begin = np.arange(0, n, BLOCK)
+        begin = begin[able[np.minimum(begin + BLOCK + MARGIN, n)] > able[np.maximum(begin - MARGIN, 0)]]
+        for i in range(0, len(begin), 512):
+            at = begin[i:i + 512, None] + np.arange(-MARGIN, BLOCK + MARGIN)
+            real = (at >= 0) & (at < n)
+            at = np.clip(at, 0, n - 1)
+            score = np.where(real[..., None], scores[at], [0, -1e9, -1e9])
+            fresh = np.ones(at.shape, bool)
+            fresh[:, 1:] = row[at[:, 1:]] != row[at[:, :-1]]
+            best, back = score[:, 0] + [0, 0, -1e9], np.zeros((*at.shape, 3), np.int8)
+            for t in range(1, at.shape[1]):
+                # A new text begins as if behind an outside token, whatever the last text's tag.
+                ways = best[:, :, None] + np.where(fresh[:, t, None, None], self.steps[:1], self.steps)
+                back[:, t], best = ways.argmax(1), ways.max(1) + score[:, t]
+            tag, each = best.argmax(1), np.arange(len(at))
+            for t in range(at.shape[1] - 1, MARGIN - 1, -1):
+                if t < MARGIN + BLOCK:
+                    tags[at[real[:, t], t]] = tag[real[:, t]]
+                tag = back[each, t, tag]
+        return tags
+
+    def spans(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
+        """The secrets of each text, as code points, end exclusive."""
+        words, found = read_tokens(texts)
+        tags = self.tags(words.row, found)
+        out = [[] for _ in range(len(texts))]
+        inside = np.flatnonzero(tags)
+        if not len(inside):
+            return out
+        follows = (tags[inside[1:]] == 2) & (np.diff(inside) == 1) & (np.diff(words.row[inside]) == 0)
+        first, last = inside[np.append(True, ~follows)], inside[np.append(~follows, True)]
+        _, offsets = text_bytes(texts)
+        for i in np.unique(words.row[first]).tolist():
+            here = words.row[first] == i
+            points = np.append(0, np.cumsum((words.data[offsets[i]:offsets[i + 1]] & 0xC0) != 0x80))
+            out[i] = list(zip(points[words.start[first[here]] - offsets[i]].tolist(), points[words.end[last[here]] - offsets[i]].tolist()))
+        return out
+
+
+def fit(examples: list[tuple[np.ndarray, np.ndarray]], epochs: int = 60) -> Field | None:
+    """Maximum likelihood by Adagrad over all examples (features and tags of neighbouring tokens) at once; none without a secret among them."""
+    if not any((tags == 1).any() for _, tags in examples):
         return None
     size = max(len(t) for _, t in examples)
-    n, width = len(examples), len(examples[0][0][0])
+    n, width = len(examples), examples[0][0].shape[1]
     x, y, real = np.zeros((n, size, width), np.int64), np.zeros((n, size), np.int64), np.zeros((n, size), bool)
     for i, (f, t) in enumerate(examples):
         x[i, :len(t)], y[i, :len(t)], real[i, :len(t)] = f, t, True
@@ -134,7 +182,7 @@ def fit(examples: list[tuple[list[list[int]], list[int]]], epochs: int = 60) ->
     ban[0, 2] = -1e9
     lse = lambda v, axis: v.max(axis) + np.log(np.exp(v - np.expand_dims(v.max(axis), axis)).sum(axis))
     for _ in range(epochs):
-        score, move = weights[x].sum(2), steps + ban
+        score, move = sum(weights[x[..., i]] for i in range(width)), steps + ban
         ahead, behind = np.empty_like(score), np.zeros_like(score)
         ahead[:, 0] = score[:, 0] + [0, 0, -1e9]
         for j in range(1, size):
@@ -153,59 +201,87 @@ def fit(examples: list[tuple[list[list[int]], list[int]]], epochs: int = 60) ->
     return Field(weights.astype(np.float32), steps + ban)
 
 
-def examples_of(text: str) -> list[tuple[list[list[int]], list[int]]]:
-    """Contexts with the tags that the assignment and access key patterns give their tokens."""
-    secrets = [(m.start(g), m.end(g)) for _, p, g, least in PATTERNS[:2] for m in p.finditer(text) if m.end(g) - m.start(g) >= least]
-    out, file = [], file_features(text)
-    for tokens in contexts(text):
-        tags = []
-        for a, b in tokens:
-            inside = next((s for s in secrets if s[0] < b and a < s[1]), None)
-            tags.append(0 if inside is None else 1 if a <= inside[0] or not tags or not tags[-1] else 2)
-        found = features(text, tokens, file)
-        for i in range(0, len(tokens), CONTEXT_TOKENS):
-            # A secret that is cut begins anew.
-            out.append((found[i:i + CONTEXT_TOKENS], [min(tags[i], 1), *tags[i + 1:i + CONTEXT_TOKENS]]))
+def _taught(text: bytes) -> tuple[bytes, list[tuple[int, int]]]:
+    """A text and the places of its secrets. Half of the texts get random values in place of the
+    assigned ones, so that the field isn't tied to the characters and lengths that the patterns know."""
+    rng = random.Random(zlib.crc32(text))
+    change, pieces, spans, at, size = rng.random() < 0.5, [], [], 0, 0
+    for m in _ASSIGN.finditer(text):
+        a, b = m.span(2)
+        if b - a >= PATTERNS[0][3]:
+            value = "".join(rng.choices(rng.choice(_ALPHABETS), k=rng.randrange(8, 40))).encode() if change else text[a:b]
+            pieces += [text[at:a], value]
+            spans.append((size + a - at, size + a - at + len(value)))
+            at, size = b, spans[-1][1]
+    text = b"".join([*pieces, text[at:]])
+    spans += [m.span() for m in _ACCESS.finditer(text) if m.end() - m.start() >= PATTERNS[1][3]]
+    return text, spans + [m.span() for m in _HEX_BYTES.finditer(text)]
+
+
+def examples_of(texts: pa.Array) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+    """Of each text, a run of tokens with a secret and one without, if it has them, with the tags
+    that the patterns give the tokens. Half of the texts hide the neighbouring words, so that the
+    field also learns to do without names that it knows."""
+    taught = [_taught((t or "").encode()) for t in texts.to_pylist()]
+    texts = pa.array([t for t, _ in taught], pa.binary()).cast(pa.string())
+    words, found = read_tokens(texts)
+    _, offsets = text_bytes(texts)
+    edges, out = np.searchsorted(words.row, np.arange(len(texts) + 1)), []
+    for i, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
+        tags = np.zeros(b - a, np.int8)
+        for x, y in sorted(taught[i][1]):
+            x, y = np.searchsorted(words.end[a:b], offsets[i] + x, side="right"), np.searchsorted(words.start[a:b], offsets[i] + y)
+            if y > x and not tags[x]:
+                tags[x], tags[x + 1:y] = 1, 2
+        runs = np.arange(0, b - a, EXAMPLE_TOKENS)
+        secret = np.add.reduceat(tags > 0, runs, dtype=int) > 0 if b > a else np.zeros(0, bool)
+        picked = []
+        for some in (runs[secret], runs[~secret]):
+            if len(some):
+                # Any of them, but the same one when the task runs again.
+                x = int(some[int(words.hash[a] >> np.uint64(1)) % len(some)])
+                cut = tags[x:x + EXAMPLE_TOKENS].copy()
+                cut[0] = min(cut[0], 1)  # a secret that is cut begins anew
+                seen = found[a + x:a + x + len(cut)].copy()
+                if words.hash[a] & np.uint64(1):
+                    seen[:, _NAMES] = mix(seen[:, _NAMES] + words.hash[a]) % np.uint64(FEATURES)
+                picked.append((seen, cut))
+        out.append(picked)
     return out
 
 
-def field_spans(text: str, field: Field) -> list[tuple[int, int]]:
-    groups, file = [tokens for tokens in contexts(text) if tokens], file_features(text)
-    if not groups:
-        return []
-    scores = field.scores([x for tokens in groups for x in features(text, tokens, file)])
-    # Where no token could gain by leaving the outside, the best tags are all outside.
-    able = scores[:, 1:].max(1) - scores[:, 0] + field.gain >= 0
-    spans, end = [], 0
-    for tokens in groups:
-        begin, end, last = end, end + len(tokens), 0
-        if not able[begin:end].any():
-            continue
-        for (a, b), tag in zip(tokens, field.decode(scores[begin:end])):
-            if tag == 1 or tag == 2 and not last:
-                spans.append([a, b])
-            elif tag == 2:
-                spans[-1][1] = b
-            last = tag
-    return [tuple(s) for s in spans]
+def smallest(share: float, *columns: str) -> F.Column:
+    """Whether a row is among this share of all rows, by the whole 64 bits of its hash."""
+    return F.xxhash64(*columns) <= F.lit(min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63)))
 
 
 def fit_on_sample(docs: DataFrame) -> Field | None:
-    """Fit on contexts of at most SAMPLE_ROWS texts, SAMPLE_CONTEXTS at most: half of them with a secret, half without."""
-    share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("doc_id", "text")
+    """Fit on about SAMPLE_ROWS texts and at most SAMPLE_EXAMPLES runs of tokens with a secret and as many without."""
+    sample = docs.where(smallest(SAMPLE_ROWS / max(1, docs.count()), "doc_id", "text")).select("text")
 
     def work(texts: pa.Array) -> list:
-        found = [examples_of(t or "") for t in texts.to_pylist()]
-        return [pa.array([[{"found": f, "tags": t} for f, t in x] for x in found],
-                         pa.list_(pa.struct([("found", pa.list_(pa.list_(pa.int32()))), ("tags", pa.list_(pa.int32()))])))]
-
-    examples = map_texts(sample, "example array<struct<found:array<array<int>>,tags:array<int>>>", work, ["doc_id"]).select(
-        "doc_id", F.posexplode("example").alias("i", "example"))
-    secret = F.array_contains("example.tags", 1)
-    rows = [r for part in (secret, ~secret) for r in
-            examples.where(part).orderBy(F.xxhash64("doc_id"), "doc_id", "i").limit(SAMPLE_CONTEXTS // 2).collect()]
-    return fit([(r["example"]["found"], r["example"]["tags"]) for r in rows])
+        return [pa.array([[{"secret": bool(t.any()), "found": f.tobytes(), "tags": t.tobytes()} for f, t in x] for x in examples_of(texts)],
+                         pa.list_(pa.struct([("secret", pa.bool_()), ("found", pa.binary()), ("tags", pa.binary())])))]
+
+    examples = map_texts(sample, "example array<struct<secret:boolean,found:binary,tags:binary>>", work, []).select(F.inline("example"))
+    rows = []
+    for secret, n in examples.groupBy("secret").count().collect():
+        # Twice as many as are needed pass, so that tasks send few rows that the limit then drops.
+        rows += examples.where(F.col("secret") == secret).where(smallest(2 * SAMPLE_EXAMPLES / n, "found")).orderBy(
+            F.xxhash64("found"), "found").limit(SAMPLE_EXAMPLES).collect()
+    tags = [np.frombuffer(r["tags"], np.int8) for r in rows]
+    return fit([(np.frombuffer(r["found"], np.uint16).reshape(len(t), -1), t) for r, t in zip(rows, tags)])
+
+
+def text_spans(texts: pa.Array, field: Field | None) -> list[list[tuple[int, int, int]]]:
+    """start, index of the kind, end of each text's secrets, in order; the field's where no pattern's lies."""
+    out = [pattern_spans(t or "") for t in texts.to_pylist()]
+    for i, more in enumerate(field.spans(texts) if field else []):
+        if more:
+            starts, ends = [a for a, _, _ in out[i]], np.maximum.accumulate([0, *[b for _, _, b in out[i]]])
+            free = ends[np.searchsorted(starts, [b for _, b in more])] <= [a for a, _ in more]
+            out[i] = sorted(out[i] + [(a, len(PATTERNS), b) for (a, b), ok in zip(more, free) if ok])
+    return out
 
 
 def find_secrets(docs: DataFrame, field: Field | None, keep: list[str] | None = None) -> DataFrame:
@@ -216,34 +292,26 @@ def find_secrets(docs: DataFrame, field: Field | None, keep: list[str] | None =
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def work(texts: pa.Array) -> list:
-        out = []
-        for text in texts.to_pylist():
-            text = text or ""
-            spans = pattern_spans(text)
-            if field:
-                spans = sorted(spans + [(a, len(PATTERNS), b) for a, b in field_spans(text, field) if not any(s < b and a < e for s, _, e in spans)])
-            out.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans])
-        return [pa.array(out, pa.list_(span))]
+        return [pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans] for spans in text_spans(texts, field)], pa.list_(span))]
 
     return map_texts(docs, "secrets array<struct<kind:string,start:long,end:long>>", work, keep)
 
 
 def redact(docs: DataFrame, field: Field | None, mark: str = "[SECRET]") -> DataFrame:
     """The same columns, with every secret in `text` replaced by a mark. Texts without one, null too, stay as they are."""
-    found = find_secrets(docs, field)
 
-    def work(row_text, spans):
-        if not spans:
-            return row_text
+    def blank(text, spans):
         out, at = [], 0
-        for s in spans:
-            if s["start"] >= at:
-                out += [row_text[at:s["start"]], mark]
-            at = max(at, s["end"])
-        return "".join([*out, row_text[at:]])
-
-    clean = F.udf(work, "string")
-    return found.withColumn("text", clean("text", "secrets")).select(*[f"`{c}`" for c in docs.columns])
+        for a, _, b in spans:
+            if a >= at:
+                out += [text[at:a], mark]
+            at = max(at, b)
+        return "".join([*out, text[at:]])
+
+    def work(texts: pa.Array) -> list:
+        return [pa.array([blank(t, s) if s else t for t, s in zip(texts.to_pylist(), text_spans(texts, field))], pa.string())]
+
+    return map_texts(docs, "text string", work).select(*[f"`{c}`" for c in docs.columns])
 
 
 def _count(kind: str) -> F.Column:

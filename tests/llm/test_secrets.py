@@ -4,6 +4,9 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from charloom.llm import secrets
 
 RULES = [("assign", r"""(?a:(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)))""", 2, 12),
@@ -40,14 +43,18 @@ def test_patterns_and_odd_texts(spark, odd_docs, odd_texts):
     assert clean[len(made) - 1] is None and not any(expected(t) for t in clean.values())
 
 
+def fitted(made):
+    return secrets.fit([e for found in secrets.examples_of(pa.array(made)) for e in found])
+
+
 def test_field_finds_secrets_behind_names_that_no_pattern_lists():
     rng = random.Random(5)
-    field = secrets.fit([e for t in texts(rng, 400) for e in secrets.examples_of(t)])
+    field = fitted(texts(rng, 400))
     hits = wrong = 0
     for _ in range(100):
         value = made_up(rng).upper()
         text = f"the river credential = \"{value}\" of the tree on 2024-01-02T10:20"
-        spans = secrets.field_spans(text, field)
+        spans = field.spans(pa.array([text]))[0]
         hits += any(value in text[a:b] for a, b in spans)
         wrong += sum(value not in text[a:b] for a, b in spans)
     assert hits >= 80 and wrong <= 10
@@ -58,10 +65,37 @@ def test_field_finds_secrets_without_digits():
     # Made-up pass phrases.
     phrase = lambda: "-".join(rng.choice(["correct", "horse", "battery", "staple", "lemon", "window"]) for _ in range(4))
     line = lambda: " ".join(rng.choice(["the", "river", "international", "tree", "="]) for _ in range(12))
-    field = secrets.fit([e for _ in range(300) for e in secrets.examples_of(f"{line()} secret = \"{phrase()}\" {line()}")])
+    field = fitted([f"{line()} secret = \"{phrase()}\" {line()}" for _ in range(300)])
     value = "correct-horse-battery-staple"
     text = f"the river credential = \"{value}\" of the tree"
-    assert [text[a:b] for a, b in secrets.field_spans(text, field)] == [value]
+    assert [text[a:b] for a, b in field.spans(pa.array([text]))[0]] == [value]
+
+
+def test_field_finds_short_secrets_and_symbols():
+    field = fitted(texts(random.Random(7), 600))
+    # Made-up pass words, far from any long run.
+    values = ["Zk29fLq81mXv77ab", "p@ss!w0rd#9x", "Tr0ub4dor&3zz", "x9$Kq2!mW7"]
+    made = [f"é the river of trees credential = \"{v}\" and the sun" for v in values]
+    found = [[t[a:b] for a, b in spans] for t, spans in zip(made, field.spans(pa.array(made)))]
+    assert found == [[v] for v in values]
+    assert field.spans(pa.array(["the river = \"tree\" of 2024-01-02 and 日本 call(x) : the sun"])) == [[]]
+
+
+def test_blocks_and_neighbouring_texts_change_no_tags():
+    rng = random.Random(9)
+    made = texts(rng, 300)
+    field = fitted(made)
+    alone = [field.spans(pa.array([t]))[0] for t in made]
+    assert field.spans(pa.array(made)) == alone and any(alone)
+
+
+def test_share_of_a_very_large_table(spark):
+    ids = spark.range(200_000)
+    assert 0 < ids.where(secrets.smallest(1e-4, "id")).count() < 60
+    assert ids.where(secrets.smallest(1.0, "id")).count() == 200_000 == ids.where(secrets.smallest(7.5, "id")).count()
+    # A sample of 20,000 of 10**11 rows: the threshold still lies above the smallest hash.
+    above = F.lit(-(1 << 63) + (1 << 64) // 10**8)
+    assert spark.range(1).where(above <= F.lit(int(2e-7 * (1 << 64)) - (1 << 63))).count() == 1
 
 
 def test_nothing_to_learn_from(spark, odd_docs):
