@@ -2,9 +2,9 @@
 
 1. Phrases of 25 words are picked by winnowing, so that any shared run of 50 words
    holds a shared phrase. Those that several documents have are confirmed.
-2. Documents with confirmed phrases are dealt out in shards. Each shard compiles an
-   Aho-Corasick automaton of its documents' confirmed phrases and streams the
-   documents through it, which locates every occurrence. Each document passes one
+2. Documents are dealt out in shards, with their confirmed phrases and where each stands.
+   Each shard compiles an Aho-Corasick automaton of the words of these phrases and streams
+   the documents through it, which locates every occurrence. Each document passes one
    automaton, so the work grows with the corpus and an automaton with its shard.
 3. The runs of 50 words around the occurrences are compared across documents; words
    covered by a run that also starts in a document with a smaller id are removed.
@@ -24,7 +24,7 @@ from charloom.session import new_scratch_dir
 from charloom.sources.tables import read_table
 
 WINDOW, PHRASE = 50, 25
-#: An automaton holds the first words of each phrase; the rest is compared by hash.
+#: An automaton holds the first words of each phrase; a hash of all its words verifies what it finds.
 OPENING = 8
 #: Text bytes of one shard.
 SHARD_BYTES = 1 << 19
@@ -35,22 +35,26 @@ def _phrases(texts: pa.Array) -> list:
     grams = ngrams(words.hash, PHRASE)
     at = winnow(grams, words.row[:len(grams)], words.row[PHRASE - 1:], WINDOW - PHRASE + 1)
     row, gram = words.row[at], grams[at].view(np.int64)
-    ends = np.searchsorted(row, np.arange(len(texts) + 1))
-    return [pa.array([np.unique(gram[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.list_(pa.int64()))]
-
-
-def _occurrences(words: Words, marked: np.ndarray) -> np.ndarray:
-    """First words of every occurrence of the marked phrases, found by the shard's automaton."""
+    # Each phrase once a text, where it stands first.
+    order = np.lexsort((at, gram, row))
+    fresh = np.ones(len(at), bool)
+    fresh[1:] = (np.diff(row[order]) != 0) | (np.diff(gram[order].view(np.uint64)) != 0)
+    at, row, gram = (x[order][fresh] for x in (at, row, gram))
+    place = at - np.searchsorted(words.row, row)
+    found = pa.StructArray.from_arrays([pa.array(gram), pa.array(place.astype(np.int32))], ["phrase", "at"])
+    return [pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()), found)]
+
+
+def _occurrences(words: Words, phrases: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """First words of every occurrence of the phrases, found by the shard's automaton; `places`
+    tells where each can be read."""
     import ahocorasick
 
-    grams = ngrams(words.hash, PHRASE)
-    whole = words.row[:len(grams)] == words.row[PHRASE - 1:]
     data = words.data.tobytes()
     text = lambda a, b: b" ".join(data[s:e] for s, e in zip(words.start[a:b].tolist(), words.end[a:b].tolist())).decode("latin-1")
     automaton = ahocorasick.Automaton()
-    known = np.isin(grams, marked) & whole
-    _, first = np.unique(grams[known], return_index=True)
-    for i in np.flatnonzero(known)[first].tolist():
+    phrases, first = np.unique(phrases, return_index=True)
+    for i in places[first].tolist():
         automaton.add_word(f" {text(i, i + OPENING)} ", OPENING)
     if not len(automaton):
         return np.empty(0, np.int64)
@@ -64,8 +68,10 @@ def _occurrences(words: Words, marked: np.ndarray) -> np.ndarray:
             ends = np.fromiter((end for end, _ in automaton.iter(f" {text(a, b)} ")), np.int64)
             found.append(a + np.searchsorted(spaces, ends) - OPENING + 1)
     at = np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
+    grams = ngrams(words.hash, PHRASE)
     at = at[(at >= 0) & (at < len(grams))]
-    return at[known[at]]
+    at = at[words.row[at] == words.row[at + PHRASE - 1]]
+    return at[np.isin(grams[at], phrases)]
 
 
 def _digest(words: list[bytes]) -> str:
@@ -76,14 +82,15 @@ def _locate(batches):
     for batch in batches:
         for piece in slices(batch, 2, SHARD_BYTES):
             words = Words(piece.column(2), NOT_SPACE, fold=False)
-            marks = piece.column(3)
-            at = _occurrences(words, np.asarray(marks.flatten()).view(np.uint64))
+            edges = np.searchsorted(words.row, np.arange(piece.num_rows + 1))
+            marks = piece.column(3).flatten()
+            first = np.repeat(edges[:-1], np.asarray(piece.column(3).value_lengths().fill_null(0)))
+            at = _occurrences(words, np.asarray(marks.field(0)).view(np.uint64), first + np.asarray(marks.field(1)))
             runs = ngrams(words.hash, WINDOW)
             near = np.zeros(len(runs) + 1, np.int64)
             np.add.at(near, np.clip(at - (WINDOW - PHRASE), 0, len(runs)), 1)
             np.add.at(near, np.minimum(at + 1, len(runs)), -1)
             start = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (words.row[:len(runs)] == words.row[WINDOW - 1:])) if len(runs) else at[:0]
-            edges = np.searchsorted(words.row, np.arange(piece.num_rows + 1))
             cut = np.searchsorted(start, edges)
             yield pa.RecordBatch.from_arrays(
                 [piece.column(0), piece.column(1), pa.array(words.counts()),
@@ -132,9 +139,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     folder = new_scratch_dir(spark, "passages")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    phrases = map_texts(docs, "phrases array<long>", _phrases, ["doc_id", "row_key"]).select("doc_id", "row_key", F.explode("phrases").alias("phrase"))
+    phrases = map_texts(docs, "phrases array<struct<phrase:long,at:int>>", _phrases, ["doc_id", "row_key"]).select("doc_id", "row_key", F.inline("phrases"))
     confirmed = phrases.groupBy("phrase").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("phrase")
-    marks = phrases.join(confirmed, "phrase").groupBy("row_key").agg(F.collect_set("phrase").alias("marks"))  # at most one text's phrases
+    marks = phrases.join(confirmed, "phrase").groupBy("row_key").agg(F.collect_set(F.struct("phrase", "at")).alias("marks"))  # at most one text's phrases
     docs.join(marks, "row_key", "left").select("row_key", "doc_id", "text", "marks").mapInArrow(
         _locate, "row_key long, doc_id long, n_words long, starts array<int>, runs array<long>, text string, kept_sha256 string"
     ).write.parquet(f"{folder}/located")

@@ -3,9 +3,12 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import word_rules
 
-from charloom.llm.repeated_passages import remove_repeated_passages
+from charloom.llm.repeated_passages import OPENING, PHRASE, _occurrences, deduplicated_documents, remove_repeated_passages
+from charloom.llm.texts import NOT_SPACE, Words, ngrams
 
 
 def expected(rows):
@@ -38,3 +41,18 @@ def test_repeated_ids_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, long), (1, long), (None, long), (2, long + " b")], "doc_id long, text string")
     assert sorted((str(r["doc_id"]), r["n_removed"]) for r in remove_repeated_passages(docs).collect()) == [("1", 0), ("1", 0), ("2", 60), ("None", 0)]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_the_automaton_locates_every_occurrence():
+    phrase = [f"p{i}" for i in range(PHRASE)]
+    other = phrase[:OPENING] + [f"q{i}" for i in range(PHRASE)]  # opens alike, goes on otherwise
+    texts = [" ".join(["x"] * 3 + phrase + ["y"] + phrase), " ".join(other), " ".join(phrase[:-1]), " ".join(phrase)]
+    words = Words(pa.array(texts), NOT_SPACE, fold=False)
+    assert _occurrences(words, ngrams(words.hash, PHRASE)[3:4], np.array([3])).tolist() == [3, 4 + PHRASE, len(words.hash) - PHRASE]
+
+
+def test_report(spark, tmp_path, odd_texts):
+    rows = list(enumerate(odd_texts))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in deduplicated_documents(spark, str(tmp_path)).collect()}
+    assert got == expected(rows)
