@@ -1,9 +1,11 @@
 """Each text meets the right neighbour; equal texts have equal fingerprints."""
 
 import hashlib
+import random
+import re
 
 from charloom.llm import fingerprints
-from charloom.llm.fingerprints import likeness, signatures, with_next
+from charloom.llm.fingerprints import ANCHORS, alike_texts, likeness, signatures, with_next
 from pyspark.sql import functions as F
 
 
@@ -41,3 +43,47 @@ def test_equal_texts_ties_and_small_tables(spark):
     assert docs.select(likeness(signatures(F.col("text")), signatures(F.col("text"))).alias("x")).distinct().collect()[0]["x"] == 1.0
     assert with_next(docs, 3).count() == 4 and with_next(docs.limit(1), 3).first()["next"] is not None
     assert with_next(docs.limit(0), 3).count() == 0
+
+
+def stretches(text):
+    """Spots of a text in plain Python: an anchor with two content words, or with the last one."""
+    lowered = "".join(c.lower() if c.isascii() else c for c in text or "")
+    words, found, anchor, chain = re.findall(r"[.!?\r\n]|[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered), set(), "", []
+    common = set(ANCHORS) if any(w not in ANCHORS and w not in ".!?\r\n" for w in words) else set()
+    for w in [*(w for w in words if common or w not in ".!?\r\n"), "\n"]:
+        if w in common or w in ".!?\r\n":
+            found |= {(anchor, *chain)} if chain else set()
+            anchor, chain = (w if w in common else ""), []
+        else:
+            chain.append(w)
+            if len(chain) == 2:
+                found.add((anchor, *chain))
+                chain = []
+    return found
+
+
+def test_signatures_are_the_spots_of_a_text(spark, odd_texts):
+    texts = [*odd_texts, "The sun. Of THE river bank tall", "the of a the", "the. of", "...", "Über\rthe Baum! sun", "of"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", signatures(F.col("text")).alias("s")).collect()
+    got, expected = {r["i"]: set(r["s"]) for r in rows}, [stretches(t) for t in texts]
+    for i, spots in enumerate(expected):
+        assert len(got[i]) == len(spots), texts[i]
+        for j in range(i):
+            assert len(got[i] & got[j]) == len(spots & expected[j])
+
+
+def test_search_finds_every_alike_text(spark):
+    rng = random.Random(3)
+    bases = [[f"{rng.choice(['the', 'of', 'sun', 'and'])} w{rng.randrange(60)}" for _ in range(n)] for n in (4, 9, 30, 80)]
+    texts = [None, "", "...", "the"] + [" ".join(w for w in base if rng.random() > cut) for base in bases for cut in (0, 0, .03, .06, .1, .2, .4) for _ in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("signatures", F.lit(1)).repartition(3)
+    first, number = {}, {}
+    for i, t in enumerate(texts):
+        key = frozenset(stretches(t))
+        first.setdefault(key, i)
+        number[key] = number.get(key, 0) + 1
+    for least in (0.5, 0.75, 1.0):
+        expected = {(first[a], number[a], first[b], number[b]) for a in first for b in first if a and b and len(a & b) >= least * len(a | b)}
+        got = [tuple(r)[:4] for r in alike_texts(docs, docs, least).collect()]
+        assert len(got) == len(set(got)) and set(got) == expected
+    assert alike_texts(docs.limit(0), docs).count() == 0 == alike_texts(docs, docs.limit(0)).count()
