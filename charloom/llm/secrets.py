@@ -17,10 +17,11 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from charloom.llm.texts import MULTIPLIER, NOT_SPACE, Words, map_texts, mix, text_bytes
+from charloom.session import new_scratch_dir
 from charloom.sources.tables import read_table
 
 #: Kind, pattern, the group that must be long enough, and its least length.
@@ -264,9 +265,14 @@ def fit_on_sample(docs: DataFrame) -> Field | None:
                          pa.list_(pa.struct([("secret", pa.bool_()), ("found", pa.binary()), ("tags", pa.binary())])))]
 
     examples = map_texts(sample, "example array<struct<secret:boolean,found:binary,tags:binary>>", work, []).select(F.inline("example"))
-    # One pass over the sample: it has at most one run of each kind per text, so one task can rank them.
-    rank = F.row_number().over(Window.partitionBy("secret").orderBy(F.xxhash64("found"), "found"))
-    rows = sorted(examples.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_EXAMPLES).collect(), key=lambda r: (r["secret"], r["rank"]))
+    # Written, so that texts are read for them once and not for each of the steps below.
+    folder = new_scratch_dir(docs.sparkSession, "secret-examples")
+    examples.write.parquet(folder)
+    examples, rows = docs.sparkSession.read.schema(examples.schema).parquet(folder), []
+    for secret, n in sorted(examples.groupBy("secret").count().collect()):
+        # Twice as many as are needed pass, so that tasks send few rows that the limit then drops.
+        rows += examples.where(F.col("secret") == secret).where(smallest(2 * SAMPLE_EXAMPLES / n, "found")).orderBy(
+            F.xxhash64("found"), "found").limit(SAMPLE_EXAMPLES).collect()
     tags = [np.frombuffer(r["tags"], np.int8) for r in rows]
     return fit([(np.frombuffer(r["found"], np.uint16).reshape(len(t), -1), t) for r, t in zip(rows, tags)])
 
