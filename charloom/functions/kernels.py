@@ -7,9 +7,15 @@ They are pure functions of their inputs so that any task can run them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
+# Text bytes that a task decodes at once. Decoding takes some 60 bytes of
+# working memory for each of them.
+SLICE_BYTES = 1 << 20
+
 # Work is cut into slices of about this many code points, so that window
 # arrays built from one slice stay a few tens of megabytes.
 SLICE_CHARS = 1 << 21
@@ -35,6 +41,21 @@ def string_buffers(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, offsets, nulls
 
 
+def text_slices(batches: Iterable[pa.RecordBatch], text_col: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of some record batches in order, in batches of at most `limit`
+    bytes of text each; a longer text comes alone.
+
+    Spark limits a batch by its rows, so that the memory of a task would
+    otherwise grow with the length of the texts."""
+    for batch in batches:
+        _, offsets, _ = string_buffers(batch.column(text_col))
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def utf8_code_points(data: np.ndarray, byte_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Decode valid UTF-8 bytes to code points.
 

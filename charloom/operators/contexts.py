@@ -2,8 +2,8 @@
 
 A character of a text follows up to k contexts: the 0, 1, ... k characters directly
 before it, as far as the text reaches back. One pass over the texts counts all of
-them. Each slice of texts is reduced to its distinct (context, next character) rows
-inside the task; all shorter contexts come from the distinct longest ones.
+them. A task reduces its texts to the distinct longest contexts with their next
+characters, slice by slice; all shorter contexts come from these.
 
 Completions look up the longest ending of a text that the table knows. A table within
 a size bound goes to every task as a tree of endings, and a task draws all characters
@@ -30,21 +30,27 @@ from charloom.operators.vocab import Vocabulary
 from charloom.session import new_scratch_dir
 
 CONTEXT_LENGTH = 5
-#: Rows (context, next character) of a table that is sent to the tasks whole, at about 20 bytes each.
-SENT_ROWS = 4_000_000
+#: Rows (context, next character) of a table that is sent to the tasks whole, at 10 to 25 bytes each.
+SENT_ROWS = 12_000_000
+#: Distinct rows (longest context, next character) that a task gathers before it passes them on.
+HELD_ROWS = 1_000_000
 
 
 def distinct_rows(columns: list[np.ndarray], base: int, *counts: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The distinct rows of some columns of numbers below `base`, and the sums of `counts` over equal rows."""
+    """The distinct rows of some columns of numbers below `base`, and the sums of
+    `counts` over equal rows, or without any how often each row occurs."""
     if base ** len(columns) < 2 ** 63:
         code = np.zeros(len(columns[0]), np.int64)
         for column in columns:
             code = code * base + column
-        code, row = np.unique(code, return_inverse=True)
+        # Without the inverse, NumPy sorts the codes alone, which is several times faster.
+        code, row = np.unique(code, return_inverse=bool(counts), return_counts=not counts)
         out = [code // base ** j % base for j in range(len(columns) - 1, -1, -1)]
     else:
-        rows, row = np.unique(np.stack(columns, axis=1), axis=0, return_inverse=True)
+        rows, row = np.unique(np.stack(columns, axis=1), axis=0, return_inverse=bool(counts), return_counts=not counts)
         out = list(rows.T)
+    if not counts:
+        return out, [row]
     return out, [np.bincount(row.ravel(), n, minlength=len(out[0])).astype(np.int64) for n in counts]
 
 
@@ -78,11 +84,15 @@ def count_contexts(docs: DataFrame, vocab: Vocabulary, k: int = CONTEXT_LENGTH,
     base = vocab.size + 1
     chars = pa.array(vocab.chars, pa.string())
 
-    def rows_of(ids, place, back, group):
+    def longest(ids, place, back, group):
         # One column for each character from k places back, as its id plus 1, and 0 before the start.
-        columns = [group, *[np.where(back >= j, ids[place - np.minimum(j, back)] + 1, 0) for j in range(k, 0, -1)], ids[place]]
-        limit = max(base, int(group.max()) + 1)
-        columns, (n,) = distinct_rows(columns, limit, np.ones(len(place)))
+        return [group, *[np.where(back >= j, ids[place - np.minimum(j, back)] + 1, 0) for j in range(k, 0, -1)], ids[place]]
+
+    def merged(held, limit):
+        columns, counts = zip(*held)
+        return distinct_rows([np.concatenate(c) for c in zip(*columns)], limit, np.concatenate(counts))
+
+    def all_lengths(columns, n, limit):
         for j in range(k + 1):
             near = columns[k + 1 - j:]
             whole = near[0] > 0 if j else np.ones(len(n), bool)
@@ -93,24 +103,48 @@ def count_contexts(docs: DataFrame, vocab: Vocabulary, k: int = CONTEXT_LENGTH,
             yield rows[0], [pc.binary_join(lists, ""), chars.take(pa.array(rows[-1])), *map(pa.array, counts)]
 
     def run(batches):
+        held, size = [], 0
+        table = sample = None
+        limit = base
+
+        def passed_on():
+            columns, (n,) = merged(held, limit)
+            for of, found in all_lengths(columns, n, limit):
+                own = [c.combine_chunks().take(sample.take(pa.array(of))) for c in table.columns] if keys else []
+                yield pa.RecordBatch.from_arrays([*own, *found], [*keys, "context", "next_char", "n", "n_first"])
+
         for batch in batches:
-            ids, offsets = _encoded(batch, text, vocab.code_points)
-            table = pa.Table.from_batches([batch.select(keys)]) if keys else None
             group = np.zeros(batch.num_rows, np.int64)
-            if keys:
+            if keys and batch.num_rows:
                 # Rows with equal keys are counted together.
+                table = pa.Table.from_batches([batch.select(keys)])
                 names = pc.binary_join_element_wise(*[pc.fill_null(c.cast(pa.string()), "\0") for c in table.columns], "\1")
                 names = names.combine_chunks().dictionary_encode()
                 group = names.indices.to_numpy().astype(np.int64)
                 sample = pa.array(np.unique(group, return_index=True)[1])
-            for lo, hi in kernels.row_slices(offsets):
-                place, back = positions(offsets[lo:hi + 1])
-                if not len(place):
-                    continue
-                row = np.searchsorted(offsets[lo:hi + 1] - offsets[lo], place, side="right") - 1
-                for of, columns in rows_of(ids[offsets[lo]:offsets[hi]].astype(np.int64), place, back, group[lo:hi][row]):
-                    own = [c.combine_chunks().take(sample.take(pa.array(of))) for c in table.columns] if keys else []
-                    yield pa.RecordBatch.from_arrays([*own, *columns], [*keys, "context", "next_char", "n", "n_first"])
+                limit = max(base, len(sample))
+            row = 0
+            for piece in kernels.text_slices([batch], text):
+                ids, offsets = _encoded(piece, text, vocab.code_points)
+                place, back = positions(offsets)
+                if len(place):
+                    of = group[row + np.searchsorted(offsets, place, side="right") - 1] if keys else np.zeros(len(place), np.int64)
+                    columns, (n,) = distinct_rows(longest(ids.astype(np.int64), place, back, of), limit)
+                    held.append((columns, n))
+                    size += len(n)
+                row += piece.num_rows
+                if size > 2 * HELD_ROWS:
+                    columns, (n,) = merged(held, limit)
+                    held, size = [(columns, n)], len(n)
+                    if size > HELD_ROWS:
+                        yield from passed_on()
+                        held, size = [], 0
+            if keys and held:
+                # Groups are numbered within a batch.
+                yield from passed_on()
+                held, size = [], 0
+        if held:
+            yield from passed_on()
 
     schema = T.StructType([*[source.schema[c] for c in keys], T.StructField("context", T.StringType()),
                            T.StructField("next_char", T.StringType()), T.StructField("n", T.LongType()),
@@ -130,27 +164,36 @@ class EndingTree:
     (parent * V + character), so that a sorted array finds a child."""
 
     def __init__(self, rows: pa.Table, vocab: Vocabulary):
-        """rows: context, next_char, n, each pair once, with every ending of a context."""
+        """rows: context, next_char, n, each pair once, with every ending of a context.
+
+        Contexts are added by length, each below the node of its shorter ending, and
+        decoded in slices, so that building takes little more than the rows."""
         self.vocab_size = vocab.size
-        points, offsets, _ = kernels.text_code_points(rows.column("context").combine_chunks())
-        ids, _ = kernels.lookup_ids(vocab.code_points, points)
-        length = np.diff(offsets)
-        node = np.zeros(len(length), np.int64)
-        edges, nodes = [np.empty(0, np.int64)], 1
-        for j in range(1, int(length.max(initial=0)) + 1):
-            longer = np.flatnonzero(length >= j)
-            edge, child = np.unique(node[longer] * vocab.size + ids[offsets[longer + 1] - j], return_inverse=True)
-            node[longer] = nodes + child
-            nodes += len(edge)
-            edges.append(edge)
         # One more edge that no text has, for searches that end behind the last.
-        self.edges = np.append(np.concatenate(edges), np.iinfo(np.int64).max)
-        points, _, _ = kernels.text_code_points(rows.column("next_char").combine_chunks())
-        next_id, _ = kernels.lookup_ids(vocab.code_points, points)
-        order = np.lexsort((next_id, node))
-        self.next_id = next_id[order]
-        self.running = np.append(0, np.cumsum(rows.column("n").to_numpy()[order]))
-        self.begin = np.searchsorted(node[order], np.arange(nodes + 1))
+        self.edges = np.array([np.iinfo(np.int64).max])
+        next_ids, counts, begins, n_rows = [], [], [], 0
+        length = pc.utf8_length(rows.column("context"))
+        for j in range((pc.max(length).as_py() or 0) + 1):
+            edges, following, n = [np.empty(0, np.int64)], [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+            for piece in kernels.text_slices(rows.filter(pc.equal(length, j)).to_batches(), "context"):
+                points, _, _ = kernels.text_code_points(piece.column("context"))
+                last = kernels.lookup_ids(vocab.code_points, points)[0].reshape(piece.num_rows, j)[:, ::-1].astype(np.int64)
+                edges.append(self.longest(last[:, :-1]) * vocab.size + last[:, -1] if j else np.zeros(piece.num_rows, np.int64))
+                points, _, _ = kernels.text_code_points(piece.column("next_char"))
+                following.append(kernels.lookup_ids(vocab.code_points, points)[0])
+                n.append(piece.column("n").to_numpy())
+            edge, next_id = np.concatenate(edges), np.concatenate(following)
+            order = np.lexsort((next_id, edge))
+            edge, begin = np.unique(edge[order], return_index=True)
+            next_ids.append(next_id[order].astype(np.min_scalar_type(vocab.size)))
+            counts.append(np.concatenate(n)[order])
+            begins.append((begin + n_rows).astype(np.uint32))
+            n_rows += len(order)
+            if j:
+                self.edges = np.concatenate([self.edges[:-1], edge, self.edges[-1:]])
+        self.next_id = np.concatenate(next_ids)
+        self.running = np.append(0, np.cumsum(np.concatenate(counts)))
+        self.begin = np.append(np.concatenate(begins), np.uint32(n_rows))
 
     def longest(self, last: np.ndarray) -> np.ndarray:
         """The node of each text's longest known ending. Row i of `last` holds a text's last ids, the last one first, then -1."""

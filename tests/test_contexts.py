@@ -3,10 +3,13 @@ completions follow the texts."""
 
 from __future__ import annotations
 
+import itertools
 import math
+import pickle
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from charloom.operators import contexts
@@ -105,3 +108,11 @@ def test_nothing_to_draw_from(spark):
     assert [tuple(r) for r in contexts.complete_with_contexts(requests, none, vocab).collect()] == [(1, "a", 0)]
     with pytest.raises(ValueError, match="no text"):
         contexts.complete_with_contexts(requests.selectExpr("request_id", "prompt", "3 n_new"), none, vocab)
+
+
+def test_a_tree_is_small_enough_to_send():
+    letters = [chr(0x61 + i) for i in range(20)]
+    rows = [("".join(c), "x", 1) for j in range(5) for c in itertools.product(letters, repeat=j)]
+    table = pa.table(dict(zip(("context", "next_char", "n"), map(list, zip(*rows)))))
+    tree = contexts.EndingTree(table, Vocabulary.from_chars([*letters, "x"]))
+    assert len(pickle.dumps(tree)) < 25 * len(rows)
