@@ -83,6 +83,19 @@ def test_forward_matches_a_per_position_version():
         assert np.allclose(fast[b], np.array(_slow_logits(w, list(ids[b]))), atol=1e-9)
 
 
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_scores_far_from_zero_stay_finite(dtype):
+    w = _weights(dtype=dtype)
+    for name in w:
+        if "query" in name or "key" in name or "lm_head.weight" in name:
+            w[name] = w[name] * dtype(40)
+    ids = np.array([[1, 4, 0, 6, 2, 2, 5]])
+    slow = tf.log_softmax(np.array(_slow_logits({k: v.astype(np.float64) for k, v in w.items()}, ids[0, :-1])))
+    want = -slow[np.arange(6), ids[0, 1:]]
+    assert want.max() > tf.FAR
+    np.testing.assert_allclose(tf.window_nll(_packed(w), ids[:, :-1], ids[:, 1:])[0], want, rtol=1e-3, atol=1e-3)
+
+
 def test_zero_weights_give_log_vocab_loss_and_later_ids_do_not_change_earlier_scores():
     w = {k: np.zeros_like(v) for k, v in _weights().items()}
     x = np.array([[1, 2, 3, 4]])
