@@ -7,9 +7,11 @@ Jaccard similarity of at least 0.75, and the groups that such links form.
    threshold are shared can't be similar to any other and needs no more work.
 2. A token-group matrix over the rest. Equal sets become one. Sets are
    partitioned into small groups that share their most widespread shingle, and each
-   group's union of shingles is stored. A set's rarest shared shingles bound how
-   much it can overlap with a group's union; only groups that could hold a
-   similar set are opened and compared set by set.
+   group's union of shingles is stored. In a large family of near copies, those
+   similar to one hub are linked by it and don't look for each other. A set's
+   rarest shared shingles bound how much it can overlap with a group's union; only
+   groups that could hold a similar set, not smaller than this one, are opened and
+   compared set by set.
 3. An opened group gives links that join what isn't joined yet, never all pairs,
    so its output is at most as long as its input. Components follow from them.
 
@@ -251,27 +253,49 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def _group_sets(rows: DataFrame) -> DataFrame:
-    """Distinct sets that could be similar to another, partitioned into groups of about GROUP_SETS."""
+    """Distinct sets that could be similar to another, partitioned into groups of about GROUP_SETS.
+
+    Of many sets with the same most widespread shingle, those similar to one of them, the `hub`, are linked by it
+    and have groups of their own, which needn't be compared with each other."""
     sets = rows.where("shared is not null").groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("shared").alias("shared"))
-    sets = sets.withColumn("common", F.element_at("shared", -1))
-    sizes = sets.groupBy("common").agg(F.ceil(F.count("*") / GROUP_SETS).alias("pieces")).where("pieces > 1")
-    return sets.join(sizes, "common", "left").select(
-        "set_key", "n", "shared",
-        F.xxhash64("common", F.pmod(F.xxhash64("set_key"), F.coalesce("pieces", F.lit(1)))).alias("group_id"))
+    sets = sets.withColumn("common", F.element_at("shared", -1)).withColumn("lacks", F.col("n") - F.size("shared"))
+    large = sets.groupBy("common").agg(F.ceil(F.count("*") / GROUP_SETS).alias("pieces"),
+                                       F.min(F.struct(F.col("lacks") / F.col("n"), "set_key"))["set_key"].alias("first")).where("pieces > 1")
+    hubs = large.join(sets.select(F.col("set_key").alias("first"), F.col("n").alias("first_n"), F.col("shared").alias("first_shared")), "first")
+    both = F.size(F.array_intersect("shared", "first_shared"))
+    similar = both * 100 >= THRESHOLD * (F.col("n") + F.col("first_n") - both)
+    return sets.join(hubs, "common", "left").withColumn("hub", F.when(similar, F.col("first"))).select(
+        "set_key", "n", "shared", "lacks", "hub",
+        F.xxhash64("common", "hub", F.pmod(F.xxhash64("set_key"), F.coalesce("pieces", F.lit(1)))).alias("group_id"))
+
+
+def _openings(sets: DataFrame) -> DataFrame:
+    """`set_key, group_id`: the other groups that could hold a set similar to this one, not smaller and not linked by the same hub."""
+    # Of similar sets, the smaller one lacks at most this many of its shingles in the other.
+    most = F.floor(F.col("n") * (100 - THRESHOLD) / (100 + THRESHOLD))
+    # A set's own lacking shingles bound the size of a smaller one, too. The half marks a bound below the set's own size.
+    partner = F.when(F.col("lacks") <= most, F.col("n")).otherwise(
+        F.floor((100 * F.col("n") - (100 + THRESHOLD) * F.col("lacks")) / THRESHOLD) + 0.5)
+    union = sets.select("group_id", "hub", partner.alias("partner"), F.explode("shared").alias("token")).groupBy("group_id", "token").agg(
+        F.max("partner").alias("partner"), F.max("hub").alias("group_hub"))
+    # A similar set lacks at most `spare` of these shingles, so it has `need` of the first spare + need.
+    probes = sets.withColumn("spare", most - F.col("lacks")).where("spare >= 0").withColumn(
+        "need", F.least(F.lit(PROBES), F.size("shared") - F.col("spare"))).select(
+        "set_key", "n", "need", "hub", F.col("group_id").alias("own"),
+        F.explode(F.slice("shared", F.lit(1), (F.col("spare") + F.col("need")).cast("int"))).alias("token"))
+    # Of two sets of one size, that in the group with the larger number opens the other's.
+    found = probes.join(union, "token").where("group_id != own and (n < partner or n = partner and group_id < own)").where(
+        "hub is null or group_hub is null or hub != group_hub")
+    return found.groupBy("set_key", "group_id").agg(F.count("*").alias("hits"), F.first("need").alias("need")).where(
+        "hits >= need").select("set_key", "group_id")
 
 
 def _links(sets: DataFrame) -> DataFrame:
-    """Links that join all similar sets, by way of the groups' unions of shingles."""
-    union = sets.select("group_id", F.explode("shared").alias("token")).distinct()
-    # A similar set lacks at most `spare` of these shingles, so it has `need` of the first spare + need.
-    spare = F.floor(F.col("n") * (100 - THRESHOLD) / 100) - (F.col("n") - F.size("shared"))
-    probes = sets.withColumn("spare", spare).withColumn("need", F.least(F.lit(PROBES), F.size("shared") - F.col("spare"))).select(
-        "set_key", "need", F.col("group_id").alias("own"), F.explode(F.slice("shared", F.lit(1), (F.col("spare") + F.col("need")).cast("int"))).alias("token"))
-    opened = (probes.join(union, "token").where("group_id < own").groupBy("set_key", "group_id")
-              .agg(F.count("*").alias("hits"), F.first("need").alias("need")).where("hits >= need").select("set_key", "group_id"))
+    """Links that join all similar sets, by way of hubs and of the groups' unions of shingles."""
     members = sets.select("group_id", "set_key", "n", "shared", F.lit(True).alias("member"))
-    queries = opened.join(sets.drop("group_id"), "set_key").select("group_id", "set_key", "n", "shared", F.lit(False).alias("member"))
-    return members.union(queries).groupBy("group_id").applyInArrow(_open_group, "a long, b long")
+    queries = _openings(sets).join(sets.drop("group_id"), "set_key").select("group_id", "set_key", "n", "shared", F.lit(False).alias("member"))
+    return members.union(queries).groupBy("group_id").applyInArrow(_open_group, "a long, b long").union(
+        sets.where("hub is not null").select("set_key", "hub"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

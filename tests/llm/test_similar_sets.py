@@ -6,7 +6,7 @@ import word_rules
 from pyspark.sql import functions as F
 
 from charloom.llm.components import connected_components
-from charloom.llm.similar_sets import PACKED, _packer, similar_groups
+from charloom.llm.similar_sets import PACKED, _group_sets, _openings, _packer, similar_groups
 
 
 def expected(texts):
@@ -50,6 +50,31 @@ def test_groups_equal_all_pairs(spark, odd_texts):
     assert got == expected(rows)
 
 
+def near_copies(spark, n, size=100):
+    """Made-up sets of the shared shingles 0 to size - 1, of which each but the first lacks a few."""
+    rng = random.Random(3)
+    rows = [(k, size, sorted(set(range(size)) - set(rng.sample(range(size - 1), 10 if k else 0)))) for k in range(n)]
+    return spark.createDataFrame(rows, "set_key long, n_shingles int, shared array<long>")
+
+
+def test_near_copies_of_one_set_do_not_look_for_each_other(spark):
+    sets = _group_sets(near_copies(spark, 1200)).localCheckpoint()
+    assert sets.select("group_id").distinct().count() > 3
+    assert sets.where("hub = 0").count() == 1200
+    assert _openings(sets).count() == 0
+
+
+def test_groups_of_a_large_family_equal_all_pairs(spark):
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(90)]
+    texts = [" ".join(words)] + [edited(rng, words[:rng.randrange(70, 91)], rng.random() * 0.07) for _ in range(700)]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_groups(docs).collect()}
+    assert got == expected(rows)
+    assert len({c for _, c in got.values()}) > 50
+
+
 def test_documents_of_many_small_partitions_spread_over_the_hash_ranges(spark):
     docs = spark.range(64, numPartitions=64).select("id", F.concat(F.lit("some words of text "), "id"))
     chunks = docs.mapInArrow(_packer(8), PACKED).where("info is not null").groupBy("bucket").count().collect()
