@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from charloom.llm.components import connected_components
-from charloom.llm.texts import MULTIPLIER, NOT_SPACE, Words, mix, ngrams, slices
+from charloom.llm.texts import MAP_BYTES, MULTIPLIER, NOT_SPACE, Words, mix, ngrams, release_memory, slices
 from charloom.session import new_scratch_dir
 from charloom.sources.tables import read_table
 
@@ -87,12 +87,15 @@ def _packer(bits: int):
     def chunk_rows(number, ids, grams, rows):
         doc = np.concatenate(rows) if rows else np.empty(0, np.int64)
         gram = np.concatenate(grams) if grams else np.empty(0, np.uint64)
+        grams.clear()
+        rows.clear()
         n = np.bincount(doc, minlength=len(ids))
         sums = np.zeros(len(ids), np.uint64)
         np.add.at(sums, doc, mix(gram * np.uint64(MULTIPLIER)))
         keys = mix(sums + n.astype(np.uint64)).view(np.int64)
         order = np.argsort(gram, kind="stable")
         gram, doc = gram[order] >> np.uint64(64 - KEY_BITS - bits), doc[order].astype("<u2")
+        del order
         first = np.ones(len(gram), bool)
         first[1:] = gram[1:] != gram[:-1]
         begin = np.flatnonzero(first)
@@ -116,18 +119,20 @@ def _packer(bits: int):
         number = TaskContext.get().partitionId() << 32
         ids, grams, rows, size = [], [], [], 0
         for batch in batches:
-            for piece in slices(batch, 1):
+            for piece in slices(batch, 1, MAP_BYTES):
                 gram, row = shingle_sets(piece.column(1))
                 if ids and (size + len(gram) > CHUNK_SHINGLES or len(ids) + piece.num_rows > CHUNK_DOCS):
                     yield chunk_rows(number, ids, grams, rows)
                     number += 1
                     ids, grams, rows, size = [], [], [], 0
                 grams.append(gram)
-                rows.append(row + len(ids))
+                rows.append((row + len(ids)).astype(np.int32))
                 ids += piece.column(0).to_pylist()
                 size += len(gram)
         if ids:
             yield chunk_rows(number, ids, grams, rows)
+        del ids, grams, rows
+        release_memory()
 
     return run
 

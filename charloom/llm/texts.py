@@ -8,6 +8,7 @@ equal words have equal hashes everywhere, on every executor.
 from __future__ import annotations
 
 import ctypes
+import gc
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 
 #: Text bytes that one step of a task works on; a longer text is a step of its own.
 SLICE_BYTES = 1 << 21
+#: The same for work that may take some fifty times the texts' memory.
+MAP_BYTES = 1 << 19
 HASH_BLOCK = 1 << 19
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
@@ -175,12 +178,19 @@ def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iter
 
 def release_memory() -> None:
     """Give freed memory back to the system, since the process lives on for other tasks."""
+    gc.collect()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)
 
 
+def released(result):
+    """The result of a step, once the memory that the step has freed went back to the system."""
+    release_memory()
+    return result
+
+
 def map_texts(docs: DataFrame, results: str, work: Callable[[pa.Array], list], keep: list[str] | None = None,
               text: str = "text") -> DataFrame:
     """Add result columns that `work` computes from slices of a text column.
@@ -198,10 +208,11 @@ def map_texts(docs: DataFrame, results: str, work: Callable[[pa.Array], list], k
     schema = T.StructType([source.schema["kept"], *fields])
 
     def run(batches):
+        release_memory()  # what other tasks of this process have left
         for batch in batches:
             if inside:
                 batch = pa.RecordBatch.from_arrays([batch.column(0), batch.column(0).field(1 + kept.index(text))], ["kept", "text"])
-            for piece in slices(batch, 1):
+            for piece in slices(batch, 1, MAP_BYTES):
                 columns = [c if isinstance(c, pa.Array) else pa.array(c) for c in work(piece.column(1))]
                 yield pa.RecordBatch.from_arrays([piece.column(0), *columns], ["kept", *[f.name for f in fields]])
         release_memory()

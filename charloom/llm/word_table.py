@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from charloom.llm.pieces import Pieces, encode_pieces, join_ids, load_tokenizer, runs
-from charloom.llm.texts import release_memory, slices, text_bytes
+from charloom.llm.texts import release_memory, released, slices, text_bytes
 from charloom.sources.tables import read_table
 
 #: Words that a task numbers at once. A larger chunk repeats fewer distinct words in
@@ -152,12 +152,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep: list[str] | Non
     bits = max(6, (2 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
     words = source.mapInArrow(
         _distinct_words(bits), "bucket int, chunk long, words binary, lengths binary")
-    encoded = words.groupBy("bucket").applyInArrow(_encode_words(tokenizer_file), "chunk long, bucket int, ids binary, sizes binary")
+    encode = _encode_words(tokenizer_file)
+    encoded = words.groupBy("bucket").applyInArrow(lambda table: released(encode(table)), "chunk long, bucket int, ids binary, sizes binary")
     kind = source.schema["kept"].dataType
     text = source.mapInArrow(_positions, T.StructType().add("chunk", "long").add("kept", T.ArrayType(kind)).add(
         "counts", T.ArrayType(T.LongType())).add("numbers", "binary").add("text", "binary"))
     joined = text.groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(
-        _join_positions, T.StructType().add("kept", kind).add("ids", T.ArrayType(T.IntegerType())))
+        lambda text, words: released(_join_positions(text, words)), T.StructType().add("kept", kind).add("ids", T.ArrayType(T.IntegerType())))
     return joined.select(*[F.col(f"kept.`{c}`") for c in kept], "ids")
 
 
@@ -195,6 +196,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
                 joined = joined.tobytes()
                 texts = pa.array([joined[x:y].decode("utf-8", "replace") for x, y in zip(ends[:-1], ends[1:])], pa.string())
                 yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*kept, "text"])
+        release_memory()
 
     return encoded.select(*[f"`{c}`" for c in kept]).mapInArrow(run, schema)
 
